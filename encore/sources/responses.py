@@ -325,3 +325,23 @@ SELECT key::BIGINT AS listener_id, p->>'id' AS playlist_id, p->>'name' AS playli
        p->>'snapshot_id' AS snapshot_id, run_id
 FROM b WHERE (p->'owner'->>'id') = key
 """
+
+# Items of well-formed status-200 recent polls, one row per item with a non-NULL track.
+RECENT_ITEMS_CTE = """
+rp AS (SELECT run_id, key, body::JSON AS j FROM api_responses
+       WHERE kind = 'recent' AND status = 200 AND coalesce(json_valid(body), false)),
+ri AS (SELECT key::BIGINT AS listener_id, run_id, generate_subscripts(CAST(j->'items' AS JSON[]), 1) - 1 AS pos,
+              unnest(CAST(j->'items' AS JSON[])) AS it FROM rp),
+items AS (
+  SELECT listener_id, run_id, pos::INTEGER AS pos, (it->>'played_at')::TIMESTAMPTZ AS played_at,
+         it->'track'->>'id' AS track_id, it->'track'->>'name' AS track_name,
+         it->'track'->'album'->>'name' AS album_name, it->'track'->'album'->>'release_date' AS release_date,
+         coalesce(array_to_string(list_transform(CAST(it->'track'->'artists' AS STRUCT(id VARCHAR, name VARCHAR)[]), lambda x: x.id), ','), '') AS artist_ids,
+         coalesce(array_to_string(list_transform(CAST(it->'track'->'artists' AS STRUCT(id VARCHAR, name VARCHAR)[]), lambda x: x.name), ','), '') AS artist_names,
+         it->'track'->'artists'->0->>'id' AS primary_artist_id,
+         it->'track'->'artists'->0->>'name' AS artist_name,
+         printf('%.1f', coalesce((it->'track'->>'duration_ms')::BIGINT, 0) / 1000.0)::DOUBLE AS duration_s
+  FROM ri WHERE json_type(it->'track') IS DISTINCT FROM 'NULL' AND (it->'track') IS NOT NULL)
+"""
+
+RECENT_PLAY_ITEMS_SQL = "WITH " + RECENT_ITEMS_CTE + "SELECT * FROM items"
