@@ -40,7 +40,11 @@ def mark_runs(plays: DataFrame, by: Sequence[str] = BY, order: Sequence[str] = (
               bucket_seconds: int = 3600) -> DataFrame:
     """Every plays row with ``is_new_run`` (int) and ``run_no`` (bigint, from 1 per group)."""
     by, order = list(by), list(order)
-    bucket = F.floor(F.unix_micros("played_at") / F.lit(bucket_seconds * 1_000_000)).alias("_bucket")
+    # Non-nullable, so the join back infers no extra filter on one branch only and
+    # both branches keep one identical scan + shuffle, which adaptive execution reuses.
+    bucket = F.coalesce(
+        F.floor(F.unix_micros("played_at") / F.lit(bucket_seconds * 1_000_000)), F.lit(-(2**62))
+    ).alias("_bucket")
     rows = plays.select("*", bucket)
     part = [*by, "_bucket"]
     w_local = Window.partitionBy(*part).orderBy(*order)
