@@ -33,3 +33,34 @@ def collect_stream_counts(spark: SparkSession, plays: DataFrame, playlist_tracks
     staged = read_back(spark, staging_path, schemas.STREAM_COUNTS)
     append(staged, counts_path)
     return staged
+
+
+def _collect_sql(fetched_at: str) -> str:
+    from encore.sources.responses import CURRENT_CALLS_CTE
+
+    return "WITH " + CURRENT_CALLS_CTE + f""",
+cand AS ({P.STREAM_CANDIDATES_SQL}),
+unf AS (SELECT * FROM cand c WHERE NOT EXISTS (SELECT 1 FROM stream_counts s WHERE s.track_id = c.track_id)),
+song AS (SELECT key AS track_id, received_at AS song_at,
+                CASE WHEN status = 200 AND valid_json THEN body::JSON->'object'->>'uuid' END AS uuid
+         FROM cc WHERE kind = 'song_id' AND page_no = 0),
+aud AS (SELECT key AS uuid, received_at AS aud_at,
+               CASE WHEN status = 200 AND valid_json
+                    THEN TRY_CAST(body::JSON->'items'->0->'plots'->0->>'value' AS BIGINT) END AS stream_count
+        FROM cc WHERE kind = 'audience' AND page_no = 0)
+SELECT u.track_id, u.track_name, u.artist_names, s.uuid AS chart_uuid, a.stream_count, {fetched_at} AS fetched_at
+FROM unf u JOIN song s ON s.track_id = u.track_id AND s.uuid IS NOT NULL AND s.uuid <> ''
+LEFT JOIN aud a ON a.uuid = s.uuid
+"""
+
+
+# Reference SQL (DuckDB) for one collection run stamped at a fixed instant.
+COLLECT_STREAM_COUNTS_SQL = _collect_sql("TIMESTAMPTZ '2027-01-01 00:00:00+00'")
+# The same rows stamped with the landing time of the audience (or song-id) response.
+COLLECT_STREAM_COUNTS_AS_LANDED_SQL = _collect_sql("coalesce(a.aud_at, s.song_at)")
+
+STREAM_COUNT_LOOKUPS_SQL = "WITH " + _collect_sql("NULL").split("WITH ", 1)[1].rsplit("SELECT u.track_id", 1)[0] + """
+SELECT DISTINCT u.track_id, s.uuid, a.stream_count
+FROM unf u JOIN song s ON s.track_id = u.track_id AND s.uuid IS NOT NULL AND s.uuid <> ''
+LEFT JOIN aud a ON a.uuid = s.uuid
+"""

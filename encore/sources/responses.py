@@ -41,17 +41,18 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     return newest.unionByName(recent)
 
 
-def current_calls(responses: DataFrame, kinds: Sequence[str]) -> DataFrame:
+def current_calls(responses: DataFrame, kinds: Sequence[str], every_run: bool = False) -> DataFrame:
     """One row per (kind, key, page_no) of the key's highest run: the highest attempt.
 
     Adds ``first_status`` (status of attempt 1), ``retry_ok`` (the one-retry rule:
     200 at attempt 1, or 200 at attempt 2 after a 429) and ``valid_json``. Both
-    windows partition on (kind, key), so the rows are shuffled once.
+    windows partition on (kind, key), so the rows are shuffled once. With
+    ``every_run`` each run of a key is kept and resolved on its own.
     """
     w_key = Window.partitionBy("kind", "key")
-    w_page = Window.partitionBy("kind", "key", "page_no")
+    w_page = Window.partitionBy("kind", "key", "run_id", "page_no")
     rows = responses.where(F.col("kind").isin(list(kinds)))
-    newest = rows.withColumn("_max_run", F.max("run_id").over(w_key)).where(
+    newest = rows if every_run else rows.withColumn("_max_run", F.max("run_id").over(w_key)).where(
         F.col("run_id") == F.col("_max_run")
     )
     staged = (
@@ -79,9 +80,9 @@ def resolve_lookups(responses: DataFrame, kinds: Sequence[str] = LOOKUP_KINDS) -
     )
 
 
-def resolved_bodies(responses: DataFrame, kind: str) -> DataFrame:
+def resolved_bodies(responses: DataFrame, kind: str, every_run: bool = False) -> DataFrame:
     """(key, run_id, received_at, parsed body) of the resolved lookups of one kind."""
-    calls = current_calls(responses, [kind]).where(
+    calls = current_calls(responses, [kind], every_run).where(
         (F.col("page_no") == 0) & F.col("retry_ok") & F.col("valid_json")
     )
     return calls.select("key", "run_id", "received_at", C.parse_body("body", kind).alias("b"))
@@ -185,9 +186,10 @@ def recent_play_items(responses: DataFrame) -> DataFrame:
 # ---- playlists ---------------------------------------------------------------
 
 
-def playlist_headers(responses: DataFrame) -> DataFrame:
-    """Playlists owned by each polled listener, from the latest resolved playlist-list response."""
-    bodies = resolved_bodies(responses, "playlists")
+def playlist_headers(responses: DataFrame, every_run: bool = False) -> DataFrame:
+    """Playlists owned by each polled listener, from the latest resolved playlist-list response
+    (or, with ``every_run``, from every run's resolved response)."""
+    bodies = resolved_bodies(responses, "playlists", every_run)
     items = bodies.select("key", "run_id", "received_at", F.explode(F.col("b.items")).alias("p"))
     owned = items.where(F.col("p.owner.id") == F.col("key"))
     return owned.select(

@@ -169,3 +169,27 @@ def test_running_totals_survive_restart(spark, sf_dir, scratch):
     got = AG.totals_now(spark, sink)
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
     assert got.count() == expected.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_windowed_multi_run_sync_equals_run_by_run(spark, data_root, scratch, folder):
+    from encore.plans.playlist_sync import plan_sync, plan_sync_runs
+    from encore.sources import responses as R
+
+    d = f"{data_root}/{folder}"
+    resp = read_table(spark, d, "api_responses").where(F.col("kind").isin("playlists", "playlist_page"))
+    snaps, tracks = read_table(spark, d, "playlist_snapshots"), read_table(spark, d, "playlist_tracks")
+    fast = plan_sync_runs(R.playlist_headers(resp, every_run=True), R.playlist_page_items(resp), snaps, tracks)
+    sp, tp = f"{d}/playlist_snapshots.parquet", f"{d}/playlist_tracks.parquet"
+    runs = [r[0] for r in resp.select("run_id").distinct().orderBy("run_id").collect()]
+    for i, run in enumerate(runs):
+        rr = resp.where(F.col("run_id") == run)
+        step = plan_sync(R.playlist_headers(rr), R.playlist_page_items(rr),
+                         read_back(spark, sp, schemas.PLAYLIST_SNAPSHOTS), read_back(spark, tp, schemas.PLAYLIST_TRACKS),
+                         now=F.col("received_at"))
+        step.next_tracks.write.parquet(f"{scratch}/t{i}")
+        step.next_snapshots.write.parquet(f"{scratch}/s{i}")
+        sp, tp = f"{scratch}/s{i}", f"{scratch}/t{i}"
+    slow_s, slow_t = spark.read.parquet(sp), spark.read.parquet(tp)
+    assert fast.next_snapshots.exceptAll(slow_s).count() == 0 and slow_s.exceptAll(fast.next_snapshots).count() == 0
+    assert fast.next_tracks.exceptAll(slow_t).count() == 0 and slow_t.exceptAll(fast.next_tracks).count() == 0
