@@ -21,3 +21,20 @@ def backfill(spark: SparkSession, plays_path: str, responses: DataFrame, next_pl
     nxt = backfill_artists(plays, track_artist_catalog(responses))
     write_new(nxt.select(*schemas.PLAYS.fieldNames()), next_plays_path)
     return read_back(spark, next_plays_path, schemas.PLAYS)
+
+
+def _backfill_sql() -> str:
+    from encore.sources.responses import TRACK_ARTIST_CATALOG_SQL
+
+    cols = {c: f"CASE WHEN c.track_id IS NOT NULL THEN c.{c} ELSE p.{c} END AS {c}"
+            for c in ("artist_ids", "artist_names", "primary_artist_id", "artist_name")}
+    select = ", ".join(cols.get(c, f"p.{c}") for c in schemas.PLAYS.fieldNames())
+    return f"""
+WITH cat AS ({TRACK_ARTIST_CATALOG_SQL})
+SELECT {select}
+FROM plays p LEFT JOIN cat c ON c.track_id = p.track_id AND p.primary_artist_id IS NULL
+"""
+
+
+# Reference SQL (DuckDB): the plays table after one backfill.
+BACKFILL_ARTISTS_SQL = _backfill_sql()

@@ -113,3 +113,13 @@ SELECT listener_id, target, 'found' AS stage, count(*) AS rows FROM e GROUP BY 1
 UNION ALL SELECT listener_id, target, 'deduped', count(*) FROM d GROUP BY 1, 2
 UNION ALL SELECT listener_id, target, 'inserted', count(*) FROM n GROUP BY 1, 2
 """
+
+LOAD_HISTORY_SQL = """
+WITH s AS (""" + LOAD_STATS_SQL + """)
+SELECT t.target,
+       coalesce(sum(rows) FILTER (WHERE stage = 'found'), 0)::BIGINT AS found,
+       coalesce(sum(rows) FILTER (WHERE stage = 'deduped'), 0)::BIGINT AS deduped,
+       coalesce(sum(rows) FILTER (WHERE stage = 'inserted'), 0)::BIGINT AS inserted
+FROM (VALUES ('plays'), ('past_skips')) t(target) LEFT JOIN s ON s.target = t.target
+GROUP BY t.target
+"""

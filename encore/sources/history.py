@@ -85,3 +85,15 @@ def parse_history_export(raw: DataFrame, quarantine_path: str | None = None) ->
         bad.select("listener_id", "src_file", "src_pos", F.col("_ts_text").alias("ts")) \
             .write.mode("overwrite").parquet(quarantine_path)
     return parsed.where(F.col("played_at").isNotNull()).select(*PARSED_COLUMNS)
+
+
+PARSE_HISTORY_EXPORT_SQL = """
+SELECT listener_id, src_file, src_pos, try_cast(ts AS TIMESTAMPTZ) AS played_at,
+       CASE WHEN starts_with(track_uri, 'music:track:') THEN 'track' WHEN episode_uri IS NOT NULL THEN 'episode'
+            WHEN audiobook_uri IS NOT NULL THEN 'audiobook' ELSE 'other' END AS kind,
+       CASE WHEN starts_with(track_uri, 'music:track:') THEN regexp_extract(track_uri, '[^:]*$') END AS track_id,
+       master_metadata_track_name AS track_name, master_metadata_album_artist_name AS album_artist,
+       master_metadata_album_album_name AS album_name, ms_played, platform, conn_country, reason_start, reason_end,
+       shuffle, skipped, offline, incognito_mode
+FROM history_raw WHERE try_cast(ts AS TIMESTAMPTZ) IS NOT NULL
+"""

@@ -4,7 +4,8 @@ import pytest
 
 from encore.operators import analytics as A
 from encore.operators import approx, history, keyed, playlists, popularity, streaks
-from encore.plans import history_load, ingest, report, runs
+from encore.plans import backfill, history_load, ingest, report, runs, stream_counts
+from encore.sources import history as HS
 from encore.sources import responses as R
 from tests.helpers import assert_same, duck
 
@@ -51,6 +52,13 @@ CASES = {
     "approx_heavy_songs": (runs.run_approx_heavy_songs, approx.APPROX_HEAVY_SONGS_SQL),
     "history_plays": (runs.run_history_plays, history.HISTORY_PLAYS_SQL),
     "history_skips": (runs.run_history_skips, history.HISTORY_SKIPS_SQL),
+    "changed_playlists": (runs.run_changed_playlists, playlists.CHANGED_PLAYLISTS_SQL),
+    "backfill_artists": (runs.run_backfill_artists, backfill.BACKFILL_ARTISTS_SQL),
+    "ingest_recent_plays": (runs.run_ingest_recent_plays, ingest.INGEST_RECENT_PLAYS_SQL),
+    "load_history": (runs.run_load_history, history_load.LOAD_HISTORY_SQL),
+    "parse_history_export": (runs.run_parse_history_export, HS.PARSE_HISTORY_EXPORT_SQL),
+    "collect_stream_counts": (runs.run_collect_stream_counts, stream_counts.COLLECT_STREAM_COUNTS_SQL),
+    "stream_count_lookups": (runs.run_stream_count_lookups, stream_counts.STREAM_COUNT_LOOKUPS_SQL),
 }
 
 
@@ -65,7 +73,9 @@ def test_matches_reference_sql(spark, sf_dir, con, name):
     assert_same(runner(spark, sf_dir), con, sql)
 
 
-@pytest.mark.parametrize("name", ["history_plays", "history_skips", "top_tracks", "play_runs", "listening_report"])
+@pytest.mark.parametrize("name", ["history_plays", "history_skips", "top_tracks", "play_runs", "listening_report",
+                                  "load_history", "backfill_artists", "ingest_recent_plays", "changed_playlists",
+                                  "resolve_lookups", "track_artist_catalog", "collect_stream_counts"])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     runner, sql = CASES[name]
