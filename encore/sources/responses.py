@@ -347,3 +347,38 @@ items AS (
 """
 
 RECENT_PLAY_ITEMS_SQL = "WITH " + RECENT_ITEMS_CTE + "SELECT * FROM items"
+
+# Page concatenation per (playlist, run): final attempt per page, stop at a failed, malformed or
+# missing page, and after the first page whose next is NULL. One row per item (with its JSON).
+PAGE_ITEMS_CTE = """
+pg AS (SELECT * FROM (SELECT *, max(attempt) OVER (PARTITION BY key, run_id, page_no) AS ma
+                      FROM api_responses WHERE kind = 'playlist_page') WHERE attempt = ma),
+p2 AS (SELECT key AS playlist_id, run_id, page_no, received_at,
+              coalesce(status = 200 AND json_valid(body), false) AS ok,
+              CASE WHEN status = 200 AND coalesce(json_valid(body), false) THEN body::JSON END AS j,
+              row_number() OVER (PARTITION BY key, run_id ORDER BY page_no) - 1 AS rn
+       FROM pg),
+p3 AS (SELECT *, (NOT ok OR rn <> page_no) AS bad, (ok AND j->>'next' IS NULL) AS last FROM p2),
+p4 AS (SELECT *, min(CASE WHEN bad THEN rn END) OVER w AS cut,
+              min(CASE WHEN last AND NOT bad THEN rn END) OVER w AS lst
+       FROM p3 WINDOW w AS (PARTITION BY playlist_id, run_id)),
+p5 AS (SELECT *, (lst IS NOT NULL AND (cut IS NULL OR lst < cut)) AS complete,
+              rn <= least(coalesce(cut - 1, 2147483647), coalesce(lst, 2147483647)) AS taken FROM p4),
+p6 AS (SELECT *, coalesce(sum(coalesce(json_array_length(j->'items'), 0)) OVER (
+                   PARTITION BY playlist_id, run_id ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+       FROM p5 WHERE taken),
+p7 AS (SELECT playlist_id, run_id, complete, off, generate_subscripts(CAST(j->'items' AS JSON[]), 1) - 1 AS i,
+              unnest(CAST(j->'items' AS JSON[])) AS it FROM p6),
+page_items AS (
+  SELECT playlist_id, run_id, (off + i)::INTEGER AS pos, complete,
+         ((it->'item') IS NULL OR json_type(it->'item') = 'NULL') AS item_null,
+         it->'item'->>'id' AS track_id, it->>'added_at' AS added_at_text,
+         CASE WHEN json_type(it->'item') = 'NULL' THEN NULL ELSE it->'item' END AS item
+  FROM p7
+  UNION ALL
+  SELECT playlist_id, run_id, NULL, false, NULL, NULL, NULL, NULL FROM p5 WHERE rn = 0 AND NOT taken)
+"""
+
+PLAYLIST_PAGE_ITEMS_SQL = "WITH " + PAGE_ITEMS_CTE + """
+SELECT playlist_id, run_id, pos, complete, item_null, track_id, added_at_text FROM page_items
+"""

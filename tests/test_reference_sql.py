@@ -4,7 +4,7 @@ import pytest
 
 from encore.operators import analytics as A
 from encore.operators import approx, history, keyed, playlists, popularity, streaks
-from encore.plans import backfill, history_load, ingest, report, runs, stream_counts
+from encore.plans import backfill, history_load, ingest, playlist_sync, report, runs, stream_counts
 from encore.sources import history as HS
 from encore.sources import responses as R
 from tests.helpers import assert_same, duck
@@ -59,6 +59,9 @@ CASES = {
     "parse_history_export": (runs.run_parse_history_export, HS.PARSE_HISTORY_EXPORT_SQL),
     "collect_stream_counts": (runs.run_collect_stream_counts, stream_counts.COLLECT_STREAM_COUNTS_SQL),
     "stream_count_lookups": (runs.run_stream_count_lookups, stream_counts.STREAM_COUNT_LOOKUPS_SQL),
+    "playlist_page_items": (runs.run_playlist_page_items, R.PLAYLIST_PAGE_ITEMS_SQL),
+    "sync_playlist_snapshots": (runs.run_sync_playlist_snapshots, playlist_sync.SYNC_PLAYLIST_SNAPSHOTS_SQL),
+    "sync_playlist_tracks": (runs.run_sync_playlist_tracks, playlist_sync.SYNC_PLAYLIST_TRACKS_SQL),
 }
 
 
@@ -75,8 +78,25 @@ def test_matches_reference_sql(spark, sf_dir, con, name):
 
 @pytest.mark.parametrize("name", ["history_plays", "history_skips", "top_tracks", "play_runs", "listening_report",
                                   "load_history", "backfill_artists", "ingest_recent_plays", "changed_playlists",
-                                  "resolve_lookups", "track_artist_catalog", "collect_stream_counts"])
+                                  "resolve_lookups", "track_artist_catalog", "collect_stream_counts",
+                                  "playlist_page_items", "sync_playlist_snapshots", "sync_playlist_tracks"])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     runner, sql = CASES[name]
     assert_same(runner(spark, odd), duck(odd), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_approximate_distinct_counts_within_five_percent(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    d = f"{data_root}/{folder}"
+    exact = runs.run_unique_artists(spark, d).join(runs.run_unique_tracks(spark, d), "listener_id")
+    approx_ = runs.run_approx_unique_artists(spark, d).join(runs.run_approx_unique_tracks(spark, d), "listener_id")
+    both = exact.join(approx_, "listener_id", "full_outer")
+    bad = both.where(
+        (F.abs(F.col("artists_estimate") - F.col("artists")) > 0.05 * F.col("artists"))
+        | (F.abs(F.col("tracks_estimate") - F.col("tracks")) > 0.05 * F.col("tracks"))
+        | F.col("artists_estimate").isNull() | F.col("tracks").isNull()
+    )
+    assert bad.count() == 0
