@@ -9,7 +9,7 @@ one consistent result even if executors are lost mid-job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,18 +25,21 @@ STATS_SCHEMA = T.StructType([
 ])
 
 
-def _stored_keys(plays: DataFrame, skips: DataFrame) -> DataFrame:
-    return (
+def _stored_keys(plays: DataFrame, skips: DataFrame, within: tuple | None = None) -> DataFrame:
+    keys = (
         plays.select(F.lit(H.PLAYS_TARGET).alias("target"), *schemas.EVENT_KEY)
         .unionByName(skips.select(F.lit(H.SKIPS_TARGET).alias("target"), *schemas.EVENT_KEY))
-        .withColumn("_stored", F.lit(True))
     )
+    if within is not None and within[0] is not None:
+        keys = keys.where(F.col("played_at").between(F.lit(within[0]), F.lit(within[1])))
+    return keys.withColumn("_stored", F.lit(True))
 
 
-def stage_history(raw: DataFrame, plays: DataFrame, skips: DataFrame, strict: bool = True) -> DataFrame:
+def stage_history(raw: DataFrame, plays: DataFrame, skips: DataFrame, strict: bool = True,
+                  within: tuple | None = None) -> DataFrame:
     """Deduplicated track records of both targets with ``_new`` = key not stored in its target."""
     deduped = H.deduped_history(raw, strict=strict)
-    stored = _stored_keys(plays, skips)
+    stored = _stored_keys(plays, skips, within)
     joined = deduped.join(stored, ["target", *schemas.EVENT_KEY], "left")
     return joined.withColumn("_new", F.col("_stored").isNull()).drop("_stored")
 
@@ -45,38 +48,41 @@ def load_history(spark: SparkSession, raw: DataFrame, plays_path: str, skips_pat
                  staging_path: str) -> DataFrame:
     """Append new history rows to the stored tables; returns counts per target.
 
-    Fails (before appending anything) on a ts that does not parse or a NULL key.
-    Rerunning with the same export inserts nothing.
+    One small aggregate over the export gives the found counts and its time range;
+    the stored keys are read only inside that range (literal bounds reach the
+    Parquet scan). Staging keeps every deduplicated key with its ``_new`` flag but
+    carries the payload only for new rows, so the counts are read back exactly from
+    a written table (they stay right when tasks are retried) without rewriting old
+    rows. Fails before appending anything on a ts that does not parse or a NULL
+    key; rerunning with the same export inserts nothing.
     """
     plays = scan_table(spark, plays_path, schemas.PLAYS)
     skips = scan_table(spark, skips_path, schemas.PAST_SKIPS)
-    found = Observation("found")
-    events = H.track_events(raw, strict=True).observe(
-        found,
-        F.count_if(F.col("target") == H.PLAYS_TARGET).alias(H.PLAYS_TARGET),
-        F.count_if(F.col("target") == H.SKIPS_TARGET).alias(H.SKIPS_TARGET),
-    )
-    deduped = H.dedup_events(events, ["target", *schemas.EVENT_KEY], H.SOURCE_ORDER)
-    staged = deduped.join(_stored_keys(plays, skips), ["target", *schemas.EVENT_KEY], "left") \
-        .withColumn("_new", F.col("_stored").isNull()).drop("_stored")
-    write_new(staged, staging_path)
-    found_counts = found.get
+    census = H.track_events(raw, strict=True).groupBy("target").agg(
+        F.count(F.lit(1)).alias("found"), F.min("played_at").alias("lo"), F.max("played_at").alias("hi")
+    ).collect()
+    found = {r["target"]: int(r["found"]) for r in census}
+    los, his = [r["lo"] for r in census if r["lo"]], [r["hi"] for r in census if r["hi"]]
+    within = (min(los), max(his)) if los else None
+
+    staged = stage_history(raw, plays, skips, strict=True, within=within)
+    keep = set(["target", "_new", *schemas.EVENT_KEY])
+    slim = staged.select(*[
+        F.col(c) if c in keep else F.when(F.col("_new"), F.col(c)).alias(c) for c in staged.columns
+    ])
+    write_new(slim, staging_path)
 
     stage = spark.read.parquet(staging_path)
+    counts = {r["target"]: r for r in stage.groupBy("target").agg(
+        F.count(F.lit(1)).alias("deduped"), F.count_if(F.col("_new")).alias("inserted")).collect()}
     new = stage.where(F.col("_new"))
     require_not_null(new, schemas.EVENT_KEY, "history load")
-    counts = stage.groupBy("target").agg(
-        F.count(F.lit(1)).alias("deduped"), F.count_if(F.col("_new")).alias("inserted")
-    ).collect()
     append(H.history_to_plays(new.where(F.col("target") == H.PLAYS_TARGET)), plays_path)
     append(H.history_to_skips(new.where(F.col("target") == H.SKIPS_TARGET)), skips_path)
-
-    by_target = {r["target"]: r for r in counts}
     rows = []
     for target in (H.PLAYS_TARGET, H.SKIPS_TARGET):
-        r = by_target.get(target)
-        rows.append((target, int(found_counts.get(target, 0) or 0),
-                     int(r["deduped"]) if r else 0, int(r["inserted"]) if r else 0))
+        c = counts.get(target)
+        rows.append((target, found.get(target, 0), int(c["deduped"]) if c else 0, int(c["inserted"]) if c else 0))
     return spark.createDataFrame(rows, STATS_SCHEMA)
 
 

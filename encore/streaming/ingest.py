@@ -1,7 +1,8 @@
 """Streaming ingest of landed recent-play polls and export files into the stored tables.
 
 Each micro-batch is deduplicated on the event key (first arrival wins), compared
-with the stored table re-read inside the batch, and only new keys are appended.
+with the stored table re-read inside the batch (only inside the batch's time range,
+so the Parquet scan skips the rest), and only new keys are appended.
 A replayed batch therefore adds nothing, and a restart resumes after the last
 committed batch from the checkpoint. There is no cursor and no watermark: an old
 item whose key is new is still added.
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from encore import schemas
 from encore.functions import columns as C
 from encore.operators import history as H
-from encore.operators.keyed import insert_if_absent, require_not_null
+from encore.operators.keyed import insert_if_absent, require_not_null, time_bounds
 from encore.plans.ingest import first_arrival
 from encore.plans.storage import append
 from encore.sources import responses as R
@@ -42,13 +43,14 @@ def start_recent_plays(spark: SparkSession, responses_stream: DataFrame, plays_p
     """Append new keys of landed recent polls to the stored plays table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = scan_table(spark, plays_path, schemas.PLAYS)
-        new = insert_if_absent(stored, recent_rows(batch), schemas.EVENT_KEY).persist()
+        rows = recent_rows(batch).persist()
         try:
+            stored = scan_table(spark, plays_path, schemas.PLAYS)
+            new = insert_if_absent(stored, rows, schemas.EVENT_KEY, within=time_bounds(rows))
             require_not_null(new, schemas.EVENT_KEY, f"recent stream batch {batch_id}")
             append(new, plays_path)
         finally:
-            new.unpersist()
+            rows.unpersist()
 
     return run_batches(responses_stream.where(F.col("kind") == "recent"), handle, checkpoint, available_now)
 
@@ -62,10 +64,11 @@ def start_history_load(spark: SparkSession, history_stream: DataFrame, plays_pat
         try:
             plays = scan_table(spark, plays_path, schemas.PLAYS)
             skips = scan_table(spark, skips_path, schemas.PAST_SKIPS)
-            new_plays = insert_if_absent(
-                plays, H.history_to_plays(deduped.where(F.col("target") == H.PLAYS_TARGET)), schemas.EVENT_KEY)
-            new_skips = insert_if_absent(
-                skips, H.history_to_skips(deduped.where(F.col("target") == H.SKIPS_TARGET)), schemas.EVENT_KEY)
+            within = time_bounds(deduped)
+            new_plays = insert_if_absent(plays, H.history_to_plays(deduped.where(F.col("target") == H.PLAYS_TARGET)),
+                                         schemas.EVENT_KEY, within=within)
+            new_skips = insert_if_absent(skips, H.history_to_skips(deduped.where(F.col("target") == H.SKIPS_TARGET)),
+                                         schemas.EVENT_KEY, within=within)
             append(new_plays, plays_path)
             append(new_skips, skips_path)
         finally:
