@@ -20,7 +20,7 @@ the time span, not by the number of plays.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,15 +31,22 @@ BY = ("listener_id",)
 SONG = ("track_name", "artist_name")
 
 
-def _same_song(t1: Column, a1: Column, t2: Column, a2: Column) -> Column:
-    """True only when both names are set and equal on both sides."""
-    return F.coalesce((t1 == t2) & (a1 == a2), F.lit(False))
+def same_song(prev: Column, cur: Column) -> Column:
+    """A play continues a run when both names are set and equal to the previous play's."""
+    return F.coalesce(
+        (cur["track_name"] == prev["track_name"]) & (cur["artist_name"] == prev["artist_name"]), F.lit(False)
+    )
 
 
 def mark_runs(plays: DataFrame, by: Sequence[str] = BY, order: Sequence[str] = ("played_at", "track_id"),
-              bucket_seconds: int = 3600) -> DataFrame:
-    """Every plays row with ``is_new_run`` (int) and ``run_no`` (bigint, from 1 per group)."""
-    by, order = list(by), list(order)
+              bucket_seconds: int = 3600, fields: Sequence[str] = SONG,
+              continues: Callable[[Column, Column], Column] = same_song) -> DataFrame:
+    """Every plays row with ``is_new_run`` (int) and ``run_no`` (bigint, from 1 per group).
+
+    ``continues(prev, cur)`` decides whether a row continues the previous row's run;
+    both arguments are structs of ``fields`` (a NULL ``prev`` never continues).
+    """
+    by, order, fields = list(by), list(order), list(fields)
     # Non-nullable, so the join back infers no extra filter on one branch only and
     # both branches keep one identical scan + shuffle, which adaptive execution reuses.
     bucket = F.coalesce(
@@ -48,25 +55,22 @@ def mark_runs(plays: DataFrame, by: Sequence[str] = BY, order: Sequence[str] = (
     rows = plays.select("*", bucket)
     part = [*by, "_bucket"]
     w_local = Window.partitionBy(*part).orderBy(*order)
-    prev_t = F.lag("track_name").over(w_local)
-    prev_a = F.lag("artist_name").over(w_local)
-    local_new = F.when(_same_song(F.col("track_name"), F.col("artist_name"), prev_t, prev_a), 0).otherwise(1)
+    prev = F.struct(*[F.lag(f).over(w_local).alias(f) for f in fields])
+    cur = F.struct(*[F.col(f) for f in fields])
+    local_new = F.when(F.coalesce(continues(prev, cur), F.lit(False)), 0).otherwise(1)
     marked = rows.withColumn("_local_new", local_new).withColumn(
         "_local_id",
         F.sum("_local_new").over(w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
     order_key = F.struct(*order)
     summary = marked.groupBy(*part).agg(
-        F.min_by(F.struct(*SONG), order_key).alias("_first"),
-        F.max_by(F.struct(*SONG), order_key).alias("_last"),
+        F.min_by(F.struct(*fields), order_key).alias("_first"),
+        F.max_by(F.struct(*fields), order_key).alias("_last"),
         F.sum("_local_new").alias("_starts"),
     )
     w_bucket = Window.partitionBy(*by).orderBy("_bucket")
     prev_last = F.lag("_last").over(w_bucket)
-    cont = F.when(
-        _same_song(F.col("_first.track_name"), F.col("_first.artist_name"),
-                   prev_last["track_name"], prev_last["artist_name"]), 1
-    ).otherwise(0)
+    cont = F.when(F.coalesce(continues(prev_last, F.col("_first")), F.lit(False)), 1).otherwise(0)
     offsets = summary.withColumn("_cont", cont).withColumn(
         "_offset",
         F.coalesce(

@@ -311,3 +311,17 @@ def run_adhoc_query(spark: SparkSession, data_dir: str, sql: str = SAMPLE_QUESTI
     return adhoc.adhoc_query(spark, sql)
 
 
+
+
+# ---- sessions and platforms --------------------------------------------------------
+
+def run_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from encore.operators.sessions import listening_sessions
+
+    return listening_sessions(Tables(spark, data_dir).plays)
+
+
+def run_platform_listening(spark: SparkSession, data_dir: str) -> DataFrame:
+    from encore.operators.sessions import platform_listening
+
+    return platform_listening(Tables(spark, data_dir).plays)

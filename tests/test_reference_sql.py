@@ -3,7 +3,7 @@
 import pytest
 
 from encore.operators import analytics as A
-from encore.operators import approx, history, keyed, playlists, popularity, streaks
+from encore.operators import approx, history, keyed, playlists, popularity, sessions, streaks
 from encore.plans import backfill, history_load, ingest, playlist_sync, report, runs, stream_counts
 from encore.sources import history as HS
 from encore.sources import responses as R
@@ -60,6 +60,8 @@ CASES = {
     "collect_stream_counts": (runs.run_collect_stream_counts, stream_counts.COLLECT_STREAM_COUNTS_SQL),
     "stream_count_lookups": (runs.run_stream_count_lookups, stream_counts.STREAM_COUNT_LOOKUPS_SQL),
     "playlist_page_items": (runs.run_playlist_page_items, R.PLAYLIST_PAGE_ITEMS_SQL),
+    "listening_sessions": (runs.run_listening_sessions, sessions.LISTENING_SESSIONS_SQL),
+    "platform_listening": (runs.run_platform_listening, sessions.PLATFORM_LISTENING_SQL),
     "sync_playlist_snapshots": (runs.run_sync_playlist_snapshots, playlist_sync.SYNC_PLAYLIST_SNAPSHOTS_SQL),
     "sync_playlist_tracks": (runs.run_sync_playlist_tracks, playlist_sync.SYNC_PLAYLIST_TRACKS_SQL),
 }

@@ -301,3 +301,23 @@ def test_adhoc_caps_rows_and_rejects_writes(spark):
         adhoc_query(spark, "INSERT INTO x SELECT 1")
     with pytest.raises(Exception):
         adhoc_query(spark, "WITH a AS (SELECT 1) INSERT INTO x SELECT * FROM a").collect()
+
+
+@pytest.mark.parametrize("bucket", [60, 600, 86400])
+def test_sessions_do_not_depend_on_bucket_size(spark, sf_dir, bucket):
+    from encore.operators.sessions import listening_sessions
+    from encore.sources.tables import read_table
+
+    p = read_table(spark, sf_dir, "plays")
+    a, b = listening_sessions(p, bucket_seconds=3600), listening_sessions(p, bucket_seconds=bucket)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_session_gap_boundary(spark):
+    from encore.operators.sessions import listening_sessions
+
+    times = ["2024-01-01T00:00:00", "2024-01-01T00:30:00", "2024-01-01T01:00:01", "2024-01-01T01:00:01"]
+    df = plays(spark, [{"listener_id": 1, "played_at": ts(t), "track_id": f"t{i}", "duration_s": 60.0}
+                       for i, t in enumerate(times)])
+    got = sorted((r.session_no, r.plays) for r in listening_sessions(df, bucket_seconds=60).collect())
+    assert got == [(1, 2), (2, 2)]
