@@ -321,3 +321,21 @@ def test_session_gap_boundary(spark):
                        for i, t in enumerate(times)])
     got = sorted((r.session_no, r.plays) for r in listening_sessions(df, bucket_seconds=60).collect())
     assert got == [(1, 2), (2, 2)]
+
+
+def test_question_is_answered_through_the_guarded_path(spark, sf_dir):
+    from encore.plans.adhoc import NotAQuery
+    from encore.plans.ask import ask_listening_question, describe_tables
+
+    seen = {}
+
+    def writer(description, question):
+        seen["d"], seen["q"] = description, question
+        return "SELECT count(*) AS n FROM plays;"
+
+    out = ask_listening_question(spark, sf_dir, "  How many plays?  ", writer)
+    assert out.first().n > 0 and seen["q"] == "How many plays?" and "stream_counts(" in describe_tables()
+    with pytest.raises(NotAQuery):
+        ask_listening_question(spark, sf_dir, "drop it", lambda d, q: "DROP TABLE plays")
+    with pytest.raises(ValueError):
+        ask_listening_question(spark, sf_dir, "   ", writer)
