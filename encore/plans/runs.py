@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore import schemas
 from encore.operators import analytics as A
 from encore.operators import playlists as PL
 from encore.operators import popularity as P

@@ -218,7 +218,9 @@ def test_changed_playlists_null_safe(spark):
 
 
 def test_page_concatenation_stops_at_failed_page(spark):
-    items = lambda n: [{"added_at": "2020-01-01T00:00:00Z", "item": track(f"t{n}")}]
+    def items(n):
+        return [{"added_at": "2020-01-01T00:00:00Z", "item": track(f"t{n}")}]
+
     resp = responses(spark, [
         {"kind": "playlist_page", "key": "p", "page_no": 0, "body": {"items": items(0), "next": "x"}},
         {"kind": "playlist_page", "key": "p", "page_no": 1, "status": 500, "body": "err"},
