@@ -32,13 +32,19 @@ def body_is_json(body: Column) -> Column:
 
 def latest_responses(responses: DataFrame) -> DataFrame:
     """Rows of each (kind, key)'s highest run only; every recent poll is kept."""
-    w = Window.partitionBy("kind", "key")
     recent = responses.where(F.col("kind") == "recent")
-    other = responses.where(F.col("kind") != "recent")
-    newest = other.withColumn("_max_run", F.max("run_id").over(w)).where(
-        F.col("run_id") == F.col("_max_run")
-    ).drop("_max_run")
-    return newest.unionByName(recent)
+    return newest_runs(responses.where(F.col("kind") != "recent")).unionByName(recent)
+
+
+def newest_runs(rows: DataFrame) -> DataFrame:
+    """Rows of each (kind, key)'s highest run.
+
+    The highest run comes from a partially aggregated group-by and the rows are
+    kept by a semi join, so a key repeated over very many runs is split by adaptive
+    skew handling instead of being held whole by one window task.
+    """
+    latest = rows.groupBy("kind", "key").agg(F.max("run_id").alias("run_id"))
+    return rows.join(latest, ["kind", "key", "run_id"], "left_semi").select(*rows.columns)
 
 
 def current_calls(responses: DataFrame, kinds: Sequence[str], every_run: bool = False) -> DataFrame:
@@ -46,15 +52,12 @@ def current_calls(responses: DataFrame, kinds: Sequence[str], every_run: bool =
 
     Adds ``first_status`` (status of attempt 1), ``retry_ok`` (the one-retry rule:
     200 at attempt 1, or 200 at attempt 2 after a 429) and ``valid_json``. Both
-    windows partition on (kind, key), so the rows are shuffled once. With
+    steps partition on (kind, key, run_id), so the rows are shuffled once. With
     ``every_run`` each run of a key is kept and resolved on its own.
     """
-    w_key = Window.partitionBy("kind", "key")
     w_page = Window.partitionBy("kind", "key", "run_id", "page_no")
     rows = responses.where(F.col("kind").isin(list(kinds)))
-    newest = rows if every_run else rows.withColumn("_max_run", F.max("run_id").over(w_key)).where(
-        F.col("run_id") == F.col("_max_run")
-    )
+    newest = rows if every_run else newest_runs(rows)
     staged = (
         newest.withColumn("first_status", F.max(F.when(F.col("attempt") == 1, F.col("status"))).over(w_page))
         .withColumn("_max_attempt", F.max("attempt").over(w_page))
