@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import columns as C
-from encore.operators.streaks import mark_runs
+from encore.operators.streaks import MAX_BUCKET_ROWS, mark_runs
 
 
 def within_gap(gap_minutes: int):
@@ -24,10 +24,11 @@ def within_gap(gap_minutes: int):
     return continues
 
 
-def listening_sessions(plays: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
+def listening_sessions(plays: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600,
+                       max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
     """One row per (listener, session): start, end, plays and hours."""
     marked = mark_runs(plays, fields=("played_at",), continues=within_gap(gap_minutes),
-                       bucket_seconds=bucket_seconds)
+                       bucket_seconds=bucket_seconds, max_bucket_rows=max_bucket_rows)
     return marked.groupBy("listener_id", F.col("run_no").alias("session_no")).agg(
         F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at"),
         F.count(F.lit(1)).alias("plays"),

@@ -341,3 +341,21 @@ def test_question_is_answered_through_the_guarded_path(spark, sf_dir):
         ask_listening_question(spark, sf_dir, "drop it", lambda d, q: "DROP TABLE plays")
     with pytest.raises(ValueError):
         ask_listening_question(spark, sf_dir, "   ", writer)
+
+
+@pytest.mark.parametrize("name", ["play_runs", "longest_streaks", "single_timeline_streaks", "listening_sessions"])
+def test_range_buckets_for_hot_groups_match_reference(spark, sf_dir, name):
+    from encore.operators import sessions as SE
+    from encore.sources.tables import read_table
+    from tests.helpers import assert_same, duck
+
+    p = read_table(spark, sf_dir, "plays")
+    funcs = {
+        "play_runs": (lambda: S.play_runs(p, max_bucket_rows=10), S.PLAY_RUNS_SQL),
+        "longest_streaks": (lambda: S.longest_streaks(p, max_bucket_rows=10), S.LONGEST_STREAKS_SQL),
+        "single_timeline_streaks": (lambda: S.single_timeline_streaks(p, max_bucket_rows=10),
+                                    S.SINGLE_TIMELINE_STREAKS_SQL),
+        "listening_sessions": (lambda: SE.listening_sessions(p, max_bucket_rows=10), SE.LISTENING_SESSIONS_SQL),
+    }
+    make, sql = funcs[name]
+    assert_same(make(), duck(sf_dir), sql)
