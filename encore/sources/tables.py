@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from encore import schemas
+from encore.session import configure
 
 
 def table_path(root: str, name: str) -> str:
@@ -36,9 +37,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The project's tables inside one data folder, read lazily by name."""
+    """The project's tables inside one data folder, read lazily by name.
+
+    Opening a folder applies the library's session settings (UTC instants, adaptive
+    execution), since hours, days and months are computed in the session time zone.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        configure(spark)
         self.spark = spark
         self.root = root
 
