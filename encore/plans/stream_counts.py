@@ -35,7 +35,8 @@ def collect_stream_counts(spark: SparkSession, plays: DataFrame, playlist_tracks
     return staged
 
 
-def _collect_sql(fetched_at: str) -> str:
+def _lookup_ctes() -> str:
+    """CTEs shared by the collection SQL: unfetched candidates, song uuids and audience counts."""
     from encore.sources.responses import CURRENT_CALLS_CTE
 
     return "WITH " + CURRENT_CALLS_CTE + f""",
@@ -48,19 +49,24 @@ aud AS (SELECT key AS uuid, received_at AS aud_at,
                CASE WHEN status = 200 AND valid_json
                     THEN TRY_CAST(body::JSON->'items'->0->'plots'->0->>'value' AS BIGINT) END AS stream_count
         FROM cc WHERE kind = 'audience' AND page_no = 0)
-SELECT u.track_id, u.track_name, u.artist_names, s.uuid AS chart_uuid, a.stream_count, {fetched_at} AS fetched_at
+"""
+
+
+_LOOKUP_JOIN = """
 FROM unf u JOIN song s ON s.track_id = u.track_id AND s.uuid IS NOT NULL AND s.uuid <> ''
 LEFT JOIN aud a ON a.uuid = s.uuid
 """
 
 
+def _collect_sql(fetched_at: str) -> str:
+    return _lookup_ctes() + f"""
+SELECT u.track_id, u.track_name, u.artist_names, s.uuid AS chart_uuid, a.stream_count, {fetched_at} AS fetched_at
+""" + _LOOKUP_JOIN
+
+
 # Reference SQL (DuckDB) for one collection run stamped at a fixed instant.
 COLLECT_STREAM_COUNTS_SQL = _collect_sql("TIMESTAMPTZ '2027-01-01 00:00:00+00'")
 # The same rows stamped with the landing time of the audience (or song-id) response.
 COLLECT_STREAM_COUNTS_AS_LANDED_SQL = _collect_sql("coalesce(a.aud_at, s.song_at)")
-
-STREAM_COUNT_LOOKUPS_SQL = "WITH " + _collect_sql("NULL").split("WITH ", 1)[1].rsplit("SELECT u.track_id", 1)[0] + """
-SELECT DISTINCT u.track_id, s.uuid, a.stream_count
-FROM unf u JOIN song s ON s.track_id = u.track_id AND s.uuid IS NOT NULL AND s.uuid <> ''
-LEFT JOIN aud a ON a.uuid = s.uuid
-"""
+# The two-hop lookup alone, one row per unfetched track with a usable uuid.
+STREAM_COUNT_LOOKUPS_SQL = _lookup_ctes() + "SELECT DISTINCT u.track_id, s.uuid, a.stream_count" + _LOOKUP_JOIN
