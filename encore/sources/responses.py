@@ -149,18 +149,20 @@ def recent_bodies(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def flatten_track(track: Column) -> list[Column]:
-    """Columns of a TRACK struct as stored in plays and playlist_tracks."""
+def track_fields(track: Column) -> dict[str, Column]:
+    """Stored columns derived from a TRACK struct, by name (lists comma-joined in order)."""
     artists = track["artists"]
-    return [
-        track["id"].alias("track_id"),
-        track["name"].alias("track_name"),
-        track["album"]["name"].alias("album_name"),
-        track["album"]["release_date"].alias("release_date"),
-        C.join_list(artists, "id").alias("artist_ids"),
-        C.join_list(artists, "name").alias("artist_names"),
-        C.first_of(artists, "id").alias("primary_artist_id"),
-    ]
+    return {
+        "track_id": track["id"],
+        "track_name": track["name"],
+        "album_name": track["album"]["name"],
+        "release_date": track["album"]["release_date"],
+        "artist_ids": C.join_list(artists, "id"),
+        "artist_names": C.join_list(artists, "name"),
+        "primary_artist_id": C.first_of(artists, "id"),
+        "artist_name": C.first_of(artists, "name"),
+        "duration_s": C.track_seconds(track["duration_ms"]),
+    }
 
 
 def recent_items_from(good: DataFrame) -> DataFrame:
@@ -169,13 +171,11 @@ def recent_items_from(good: DataFrame) -> DataFrame:
         F.col("key").cast("bigint").alias("listener_id"), "run_id", "received_at",
         F.posexplode(F.col("b.items")).alias("pos", "item"),
     ).where(F.col("item.track").isNotNull())
-    track = F.col("item.track")
+    fields = track_fields(F.col("item.track"))
     return items.select(
         "listener_id", "run_id", F.col("pos").cast("int").alias("pos"),
         C.parse_ts(F.col("item.played_at")).alias("played_at"),
-        *flatten_track(track),
-        C.first_of(track["artists"], "name").alias("artist_name"),
-        C.track_seconds(track["duration_ms"]).alias("duration_s"),
+        *[fields[c].alias(c) for c in RECENT_ITEM_COLUMNS[4:]],
         "received_at",
     )
 
