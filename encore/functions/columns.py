@@ -11,7 +11,7 @@ from encore import schemas
 __all__ = [
     "TRACK_URI_PREFIX", "uri_to_id", "is_track_uri", "parse_ts", "parse_ts_lenient",
     "epoch_ms", "listened_seconds", "track_seconds", "join_list", "first_of",
-    "hour_of_day", "round_hours", "exact_seconds", "typed_null", "parse_body", "is_valid_json",
+    "hour_of_day", "round_hours", "exact_seconds", "typed_null", "parse_body", "is_valid_json", "month_key",
 ]
 
 # Prefix of a track URI in the export; anything else (episodes, local files) is not a track.
@@ -106,3 +106,8 @@ def parse_body(body: Column | str, kind: str) -> Column:
 def is_valid_json(parsed: Column) -> Column:
     """True when a parsed body was well-formed JSON (NULL bodies are not)."""
     return parsed.isNotNull() & parsed[schemas.CORRUPT].isNull()
+
+
+def month_key(ts: Column | str) -> Column:
+    """UTC month of an instant as 'yyyy-MM' (the partition value of event tables)."""
+    return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "yyyy-MM")

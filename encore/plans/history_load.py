@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from encore import schemas
 from encore.operators import history as H
-from encore.operators.keyed import require_not_null
-from encore.plans.storage import append, write_new
+from encore.functions import columns as C
+from encore.operators.keyed import Bounds, require_not_null, stored_within
+from encore.plans.storage import append_events, is_month_partitioned, write_new
 from encore.sources.tables import scan_table
 
 STATS_SCHEMA = T.StructType([
@@ -25,18 +26,16 @@ STATS_SCHEMA = T.StructType([
 ])
 
 
-def _stored_keys(plays: DataFrame, skips: DataFrame, within: tuple | None = None) -> DataFrame:
+def _stored_keys(plays: DataFrame, skips: DataFrame, within: Bounds | None = None) -> DataFrame:
     keys = (
-        plays.select(F.lit(H.PLAYS_TARGET).alias("target"), *schemas.EVENT_KEY)
-        .unionByName(skips.select(F.lit(H.SKIPS_TARGET).alias("target"), *schemas.EVENT_KEY))
+        stored_within(plays, within).select(F.lit(H.PLAYS_TARGET).alias("target"), *schemas.EVENT_KEY)
+        .unionByName(stored_within(skips, within).select(F.lit(H.SKIPS_TARGET).alias("target"), *schemas.EVENT_KEY))
     )
-    if within is not None and within[0] is not None:
-        keys = keys.where(F.col("played_at").between(F.lit(within[0]), F.lit(within[1])))
     return keys.withColumn("_stored", F.lit(True))
 
 
 def stage_history(raw: DataFrame, plays: DataFrame, skips: DataFrame, strict: bool = True,
-                  within: tuple | None = None) -> DataFrame:
+                  within: Bounds | None = None) -> DataFrame:
     """Deduplicated track records of both targets with ``_new`` = key not stored in its target."""
     deduped = H.deduped_history(raw, strict=strict)
     stored = _stored_keys(plays, skips, within)
@@ -50,7 +49,8 @@ def load_history(spark: SparkSession, raw: DataFrame, plays_path: str, skips_pat
 
     One small aggregate over the export gives the found counts and its time range;
     the stored keys are read only inside that range (literal bounds reach the
-    Parquet scan). Staging keeps every deduplicated key with its ``_new`` flag but
+    Parquet scan, and month folders outside it are skipped). New rows are appended
+    in the stored table's layout. Staging keeps every deduplicated key with its ``_new`` flag but
     carries the payload only for new rows, so the counts are read back exactly from
     a written table (they stay right when tasks are retried) without rewriting old
     rows. Fails before appending anything on a ts that does not parse or a NULL
@@ -59,11 +59,14 @@ def load_history(spark: SparkSession, raw: DataFrame, plays_path: str, skips_pat
     plays = scan_table(spark, plays_path, schemas.PLAYS)
     skips = scan_table(spark, skips_path, schemas.PAST_SKIPS)
     census = H.track_events(raw, strict=True).groupBy("target").agg(
-        F.count(F.lit(1)).alias("found"), F.min("played_at").alias("lo"), F.max("played_at").alias("hi")
+        F.count(F.lit(1)).alias("found"),
+        F.unix_micros(F.min("played_at")).alias("lo"), F.unix_micros(F.max("played_at")).alias("hi"),
+        C.month_key(F.min("played_at")).alias("lo_m"), C.month_key(F.max("played_at")).alias("hi_m"),
     ).collect()
     found = {r["target"]: int(r["found"]) for r in census}
-    los, his = [r["lo"] for r in census if r["lo"]], [r["hi"] for r in census if r["hi"]]
-    within = (min(los), max(his)) if los else None
+    ranged = [r for r in census if r["lo"] is not None]
+    within = Bounds(min(r["lo"] for r in ranged), max(r["hi"] for r in ranged),
+                    min(r["lo_m"] for r in ranged), max(r["hi_m"] for r in ranged)) if ranged else None
 
     staged = stage_history(raw, plays, skips, strict=True, within=within)
     keep = set(["target", "_new", *schemas.EVENT_KEY])
@@ -77,8 +80,10 @@ def load_history(spark: SparkSession, raw: DataFrame, plays_path: str, skips_pat
         F.count(F.lit(1)).alias("deduped"), F.count_if(F.col("_new")).alias("inserted")).collect()}
     new = stage.where(F.col("_new"))
     require_not_null(new, schemas.EVENT_KEY, "history load")
-    append(H.history_to_plays(new.where(F.col("target") == H.PLAYS_TARGET)), plays_path)
-    append(H.history_to_skips(new.where(F.col("target") == H.SKIPS_TARGET)), skips_path)
+    append_events(H.history_to_plays(new.where(F.col("target") == H.PLAYS_TARGET)), plays_path,
+                  is_month_partitioned(plays))
+    append_events(H.history_to_skips(new.where(F.col("target") == H.SKIPS_TARGET)), skips_path,
+                  is_month_partitioned(skips))
     rows = []
     for target in (H.PLAYS_TARGET, H.SKIPS_TARGET):
         c = counts.get(target)

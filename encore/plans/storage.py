@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore import schemas
+from encore.functions import columns as C
 from encore.session import work_path
 from encore.sources.tables import read_table, scan_table
 
@@ -19,13 +21,44 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def working_copy(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Copy a stored table into a fresh folder a job may append to; returns its path."""
+def is_month_partitioned(stored: DataFrame) -> bool:
+    """True when a scanned event table carries the month folder partition."""
+    return schemas.EVENT_PARTITION in stored.columns
+
+
+def by_month(df: DataFrame) -> DataFrame:
+    """Event rows with their month column, rebalanced on it before a partitioned write.
+
+    The rebalance hint lets adaptive execution merge small month partitions and
+    split large ones, so each month folder gets a few right-sized files instead of
+    one file per task (tiny files at small scale, oversized tasks at large scale).
+    """
+    return df.withColumn(schemas.EVENT_PARTITION, C.month_key("played_at")).hint("rebalance", schemas.EVENT_PARTITION)
+
+
+def append_events(df: DataFrame, path: str, partitioned: bool) -> None:
+    """Append event rows following the stored table's layout (month folders or flat files)."""
+    if partitioned:
+        by_month(df).write.mode("append").partitionBy(schemas.EVENT_PARTITION).parquet(path)
+    else:
+        append(df, path)
+
+
+def working_copy(spark: SparkSession, data_dir: str, name: str, monthly: bool = False) -> str:
+    """Copy a stored table into a fresh folder a job may append to; returns its path.
+
+    With ``monthly`` an event table is laid out in month folders, the layout that
+    lets stored-key comparisons skip whole months.
+    """
     path = work_path(spark, name)
-    read_table(spark, data_dir, name).write.parquet(path)
+    df = read_table(spark, data_dir, name)
+    if monthly:
+        by_month(df).write.partitionBy(schemas.EVENT_PARTITION).parquet(path)
+    else:
+        df.write.parquet(path)
     return path
 
 
 def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a table this run wrote, with its declared schema."""
-    return scan_table(spark, path, schema)
+    """Read a table this run wrote, with its declared columns only."""
+    return scan_table(spark, path, schema).select(*schema.fieldNames())

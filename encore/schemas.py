@@ -85,6 +85,9 @@ TABLES = {
 # Event-table keys: a listen is one (listener, instant, track).
 EVENT_KEY = ["listener_id", "played_at", "track_id"]
 
+# Optional folder partitioning of event tables: the UTC month of played_at as 'yyyy-MM'.
+EVENT_PARTITION = "played_month"
+
 # ---- landed response bodies -------------------------------------------------
 # Every body schema carries _corrupt_record so that bodies that are not valid
 # JSON (truncated text, HTML error pages) can be told apart from valid ones.

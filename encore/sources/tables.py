@@ -32,8 +32,10 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One of the project's stored tables from a data folder, with its declared schema."""
-    return scan_table(spark, table_path(root, name), schemas.TABLES[name])
+    """One of the project's stored tables from a data folder, with its declared columns only
+    (a folder partition column, if the table has one, is left out)."""
+    schema = schemas.TABLES[name]
+    return scan_table(spark, table_path(root, name), schema).select(*schema.fieldNames())
 
 
 class Tables:

@@ -19,7 +19,7 @@ from encore.functions import columns as C
 from encore.operators import history as H
 from encore.operators.keyed import insert_if_absent, require_not_null, time_bounds
 from encore.plans.ingest import first_arrival
-from encore.plans.storage import append
+from encore.plans.storage import append_events, is_month_partitioned
 from encore.sources import responses as R
 from encore.sources.tables import scan_table
 from encore.streaming.common import run_batches
@@ -48,7 +48,7 @@ def start_recent_plays(spark: SparkSession, responses_stream: DataFrame, plays_p
             stored = scan_table(spark, plays_path, schemas.PLAYS)
             new = insert_if_absent(stored, rows, schemas.EVENT_KEY, within=time_bounds(rows))
             require_not_null(new, schemas.EVENT_KEY, f"recent stream batch {batch_id}")
-            append(new, plays_path)
+            append_events(new, plays_path, is_month_partitioned(stored))
         finally:
             rows.unpersist()
 
@@ -69,8 +69,8 @@ def start_history_load(spark: SparkSession, history_stream: DataFrame, plays_pat
                                          schemas.EVENT_KEY, within=within)
             new_skips = insert_if_absent(skips, H.history_to_skips(deduped.where(F.col("target") == H.SKIPS_TARGET)),
                                          schemas.EVENT_KEY, within=within)
-            append(new_plays, plays_path)
-            append(new_skips, skips_path)
+            append_events(new_plays, plays_path, is_month_partitioned(plays))
+            append_events(new_skips, skips_path, is_month_partitioned(skips))
         finally:
             deduped.unpersist()
 

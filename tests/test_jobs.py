@@ -193,3 +193,33 @@ def test_windowed_multi_run_sync_equals_run_by_run(spark, data_root, scratch, fo
     slow_s, slow_t = spark.read.parquet(sp), spark.read.parquet(tp)
     assert fast.next_snapshots.exceptAll(slow_s).count() == 0 and slow_s.exceptAll(fast.next_snapshots).count() == 0
     assert fast.next_tracks.exceptAll(slow_t).count() == 0 and slow_t.exceptAll(fast.next_tracks).count() == 0
+
+
+def test_history_load_into_month_folders_equals_flat(spark, sf_dir, scratch):
+    from encore.plans.storage import working_copy
+
+    rawdf = read_table(spark, sf_dir, "history_raw")
+    flat = (copy(spark, sf_dir, "plays", f"{scratch}/p"), copy(spark, sf_dir, "past_skips", f"{scratch}/s"))
+    monthly = (working_copy(spark, sf_dir, "plays", monthly=True), working_copy(spark, sf_dir, "past_skips", monthly=True))
+    a = history_load.load_history(spark, rawdf, *flat, f"{scratch}/st1").collect()
+    b = history_load.load_history(spark, rawdf, *monthly, f"{scratch}/st2").collect()
+    assert sorted(a) == sorted(b)
+    months = [n for n in os.listdir(monthly[0]) if n.startswith("played_month=")]
+    assert len(months) > 12
+    p_flat = read_back(spark, flat[0], schemas.PLAYS)
+    p_month = read_back(spark, monthly[0], schemas.PLAYS)
+    assert p_month.columns == p_flat.columns
+    assert p_flat.exceptAll(p_month).count() == 0 and p_month.exceptAll(p_flat).count() == 0
+    again = history_load.load_history(spark, rawdf, *monthly, f"{scratch}/st3").collect()
+    assert {r.target: r.inserted for r in again} == {"plays": 0, "past_skips": 0}
+
+
+def test_month_bounds_prune_folders(spark, sf_dir):
+    from encore.operators.keyed import Bounds, stored_within
+    from encore.plans.storage import working_copy
+    from encore.sources.tables import scan_table
+
+    path = working_copy(spark, sf_dir, "plays", monthly=True)
+    stored = scan_table(spark, path, schemas.PLAYS)
+    plan = stored_within(stored, Bounds(0, 1, "2024-01", "2024-02"))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(played_month" in plan and "2024-01" in plan
