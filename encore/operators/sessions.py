@@ -69,3 +69,44 @@ SELECT listener_id, platform, plays, {_HOURS.format(s='s')} AS hours,
        plays::DOUBLE / sum(plays) OVER (PARTITION BY listener_id) AS share
 FROM p
 """
+
+
+def daily_activity(plays: DataFrame) -> DataFrame:
+    """Plays, hours and distinct songs (track name with artist name, both set) per listener and UTC day."""
+    return plays.groupBy("listener_id", F.to_date("played_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        C.round_hours(F.sum(C.exact_seconds("duration_s"))).alias("hours"),
+        F.count_distinct("track_name", "artist_name").alias("songs"),
+    )
+
+
+def artist_loyalty(plays: DataFrame) -> DataFrame:
+    """Per listener and UTC year: the top artist's share of that year's plays (ties to the smallest name)."""
+    from encore.operators.analytics import yearly_top_artist
+
+    top = yearly_top_artist(plays)
+    return top.select(
+        "listener_id", "year", "artist_name", "plays", "year_plays",
+        (F.col("plays") / F.col("year_plays")).cast("double").alias("share"),
+    )
+
+
+DAILY_ACTIVITY_SQL = f"""
+SELECT listener_id, timezone('UTC', played_at)::DATE AS day, count(*) AS plays,
+       {_HOURS.format(s='sum(duration_s::DECIMAL(38,9))')} AS hours,
+       count(DISTINCT CASE WHEN track_name IS NOT NULL AND artist_name IS NOT NULL
+                           THEN (track_name, artist_name) END) AS songs
+FROM plays GROUP BY 1, 2
+"""
+
+ARTIST_LOYALTY_SQL = """
+WITH c AS (
+  SELECT listener_id, year(timezone('UTC', played_at))::INTEGER AS year, artist_name, count(*) AS plays
+  FROM plays GROUP BY 1, 2, 3),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY listener_id, year ORDER BY plays DESC, artist_name ASC NULLS LAST) AS rn,
+         sum(plays) OVER (PARTITION BY listener_id, year) AS year_plays
+  FROM c)
+SELECT listener_id, year, artist_name, plays, year_plays::BIGINT AS year_plays, plays::DOUBLE / year_plays AS share
+FROM r WHERE rn = 1
+"""

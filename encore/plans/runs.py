@@ -324,3 +324,15 @@ def run_platform_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     from encore.operators.sessions import platform_listening
 
     return platform_listening(Tables(spark, data_dir).plays)
+
+
+def run_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from encore.operators.sessions import daily_activity
+
+    return daily_activity(Tables(spark, data_dir).plays)
+
+
+def run_artist_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    from encore.operators.sessions import artist_loyalty
+
+    return artist_loyalty(Tables(spark, data_dir).plays)

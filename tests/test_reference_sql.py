@@ -62,6 +62,8 @@ CASES = {
     "playlist_page_items": (runs.run_playlist_page_items, R.PLAYLIST_PAGE_ITEMS_SQL),
     "listening_sessions": (runs.run_listening_sessions, sessions.LISTENING_SESSIONS_SQL),
     "platform_listening": (runs.run_platform_listening, sessions.PLATFORM_LISTENING_SQL),
+    "daily_activity": (runs.run_daily_activity, sessions.DAILY_ACTIVITY_SQL),
+    "artist_loyalty": (runs.run_artist_loyalty, sessions.ARTIST_LOYALTY_SQL),
     "sync_playlist_snapshots": (runs.run_sync_playlist_snapshots, playlist_sync.SYNC_PLAYLIST_SNAPSHOTS_SQL),
     "sync_playlist_tracks": (runs.run_sync_playlist_tracks, playlist_sync.SYNC_PLAYLIST_TRACKS_SQL),
 }
