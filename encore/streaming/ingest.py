@@ -38,40 +38,50 @@ def recent_rows(batch: DataFrame) -> DataFrame:
     )
 
 
+def apply_recent_batch(spark: SparkSession, batch: DataFrame, plays_path: str, batch_id: int = 0) -> None:
+    """Append the new keys of one batch of landed responses to plays (idempotent: a replay adds nothing)."""
+    rows = recent_rows(batch.where(F.col("kind") == "recent")).persist()
+    try:
+        stored = scan_table(spark, plays_path, schemas.PLAYS)
+        new = insert_if_absent(stored, rows, schemas.EVENT_KEY, within=time_bounds(rows))
+        require_not_null(new, schemas.EVENT_KEY, f"recent stream batch {batch_id}")
+        append_events(new, plays_path, is_month_partitioned(stored))
+    finally:
+        rows.unpersist()
+
+
 def start_recent_plays(spark: SparkSession, responses_stream: DataFrame, plays_path: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append new keys of landed recent polls to the stored plays table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = recent_rows(batch).persist()
-        try:
-            stored = scan_table(spark, plays_path, schemas.PLAYS)
-            new = insert_if_absent(stored, rows, schemas.EVENT_KEY, within=time_bounds(rows))
-            require_not_null(new, schemas.EVENT_KEY, f"recent stream batch {batch_id}")
-            append_events(new, plays_path, is_month_partitioned(stored))
-        finally:
-            rows.unpersist()
+        apply_recent_batch(spark, batch, plays_path, batch_id)
 
     return run_batches(responses_stream.where(F.col("kind") == "recent"), handle, checkpoint, available_now)
 
 
+def apply_history_batch(spark: SparkSession, batch: DataFrame, plays_path: str, skips_path: str) -> None:
+    """Append the new plays and skips of one batch of export records (idempotent: a replay adds nothing)."""
+    deduped = H.deduped_history(batch, strict=True).persist()
+    try:
+        plays = scan_table(spark, plays_path, schemas.PLAYS)
+        skips = scan_table(spark, skips_path, schemas.PAST_SKIPS)
+        within = time_bounds(deduped)
+        new_plays = insert_if_absent(plays, H.history_to_plays(deduped.where(F.col("target") == H.PLAYS_TARGET)),
+                                     schemas.EVENT_KEY, within=within)
+        new_skips = insert_if_absent(skips, H.history_to_skips(deduped.where(F.col("target") == H.SKIPS_TARGET)),
+                                     schemas.EVENT_KEY, within=within)
+        append_events(new_plays, plays_path, is_month_partitioned(plays))
+        append_events(new_skips, skips_path, is_month_partitioned(skips))
+    finally:
+        deduped.unpersist()
+
+
 def start_history_load(spark: SparkSession, history_stream: DataFrame, plays_path: str, skips_path: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append new plays and skips of landed export records; same result as one batch load."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deduped = H.deduped_history(batch, strict=True).persist()
-        try:
-            plays = scan_table(spark, plays_path, schemas.PLAYS)
-            skips = scan_table(spark, skips_path, schemas.PAST_SKIPS)
-            within = time_bounds(deduped)
-            new_plays = insert_if_absent(plays, H.history_to_plays(deduped.where(F.col("target") == H.PLAYS_TARGET)),
-                                         schemas.EVENT_KEY, within=within)
-            new_skips = insert_if_absent(skips, H.history_to_skips(deduped.where(F.col("target") == H.SKIPS_TARGET)),
-                                         schemas.EVENT_KEY, within=within)
-            append_events(new_plays, plays_path, is_month_partitioned(plays))
-            append_events(new_skips, skips_path, is_month_partitioned(skips))
-        finally:
-            deduped.unpersist()
+        apply_history_batch(spark, batch, plays_path, skips_path)
 
     return run_batches(history_stream, handle, checkpoint, available_now)

@@ -223,3 +223,19 @@ def test_month_bounds_prune_folders(spark, sf_dir):
     stored = scan_table(spark, path, schemas.PLAYS)
     plan = stored_within(stored, Bounds(0, 1, "2024-01", "2024-02"))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(played_month" in plan and "2024-01" in plan
+
+
+def test_replayed_stream_batches_add_nothing(spark, sf_dir, scratch):
+    resp = read_table(spark, sf_dir, "api_responses").where(F.col("kind") == "recent")
+    plays(spark, []).write.parquet(f"{scratch}/plays")
+    SI.apply_recent_batch(spark, resp, f"{scratch}/plays")
+    first = spark.read.parquet(f"{scratch}/plays").count()
+    SI.apply_recent_batch(spark, resp, f"{scratch}/plays")
+    assert first > 0 and spark.read.parquet(f"{scratch}/plays").count() == first
+
+    rawdf = read_table(spark, sf_dir, "history_raw")
+    read_table(spark, sf_dir, "past_skips").limit(0).write.parquet(f"{scratch}/skips")
+    SI.apply_history_batch(spark, rawdf, f"{scratch}/plays", f"{scratch}/skips")
+    counts = (spark.read.parquet(f"{scratch}/plays").count(), spark.read.parquet(f"{scratch}/skips").count())
+    SI.apply_history_batch(spark, rawdf, f"{scratch}/plays", f"{scratch}/skips")
+    assert (spark.read.parquet(f"{scratch}/plays").count(), spark.read.parquet(f"{scratch}/skips").count()) == counts
