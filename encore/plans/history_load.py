@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore import schemas
-from encore.operators import history as H
 from encore.functions import columns as C
+from encore.operators import history as H
 from encore.operators.keyed import Bounds, require_not_null, stored_within
 from encore.plans.storage import append_events, is_month_partitioned, write_new
 from encore.sources.tables import scan_table
@@ -43,21 +43,8 @@ def stage_history(raw: DataFrame, plays: DataFrame, skips: DataFrame, strict: bo
     return joined.withColumn("_new", F.col("_stored").isNull()).drop("_stored")
 
 
-def load_history(spark: SparkSession, raw: DataFrame, plays_path: str, skips_path: str,
-                 staging_path: str) -> DataFrame:
-    """Append new history rows to the stored tables; returns counts per target.
-
-    One small aggregate over the export gives the found counts and its time range;
-    the stored keys are read only inside that range (literal bounds reach the
-    Parquet scan, and month folders outside it are skipped). New rows are appended
-    in the stored table's layout. Staging keeps every deduplicated key with its ``_new`` flag but
-    carries the payload only for new rows, so the counts are read back exactly from
-    a written table (they stay right when tasks are retried) without rewriting old
-    rows. Fails before appending anything on a ts that does not parse or a NULL
-    key; rerunning with the same export inserts nothing.
-    """
-    plays = scan_table(spark, plays_path, schemas.PLAYS)
-    skips = scan_table(spark, skips_path, schemas.PAST_SKIPS)
+def export_census(raw: DataFrame) -> tuple[dict[str, int], Bounds | None]:
+    """Track records found per target and the export's time range, from one small aggregate."""
     census = H.track_events(raw, strict=True).groupBy("target").agg(
         F.count(F.lit(1)).alias("found"),
         F.unix_micros(F.min("played_at")).alias("lo"), F.unix_micros(F.max("played_at")).alias("hi"),
@@ -65,8 +52,28 @@ def load_history(spark: SparkSession, raw: DataFrame, plays_path: str, skips_pat
     ).collect()
     found = {r["target"]: int(r["found"]) for r in census}
     ranged = [r for r in census if r["lo"] is not None]
-    within = Bounds(min(r["lo"] for r in ranged), max(r["hi"] for r in ranged),
-                    min(r["lo_m"] for r in ranged), max(r["hi_m"] for r in ranged)) if ranged else None
+    if not ranged:
+        return found, None
+    return found, Bounds(min(r["lo"] for r in ranged), max(r["hi"] for r in ranged),
+                         min(r["lo_m"] for r in ranged), max(r["hi_m"] for r in ranged))
+
+
+def load_history(spark: SparkSession, raw: DataFrame, plays_path: str, skips_path: str,
+                 staging_path: str) -> DataFrame:
+    """Append new history rows to the stored tables; returns counts per target.
+
+    A census of the export gives the found counts and its time range; the stored
+    keys are read only inside that range (literal bounds reach the Parquet scan,
+    and month folders outside it are skipped). Staging keeps every deduplicated key
+    with its ``_new`` flag but carries the payload only for new rows, so the counts
+    are read back exactly from a written table (they stay right when tasks are
+    retried) without rewriting old rows. New rows are appended in the stored
+    table's layout. Fails before appending anything on a ts that does not parse or
+    a NULL key; rerunning with the same export inserts nothing.
+    """
+    plays = scan_table(spark, plays_path, schemas.PLAYS)
+    skips = scan_table(spark, skips_path, schemas.PAST_SKIPS)
+    found, within = export_census(raw)
 
     staged = stage_history(raw, plays, skips, strict=True, within=within)
     keep = set(["target", "_new", *schemas.EVENT_KEY])
