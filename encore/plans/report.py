@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions import columns as C
-from encore.operators.ranking import top_k
+from encore.operators.ranking import ranking_order, top_k
 
 DEC = T.DecimalType(38, 2)
 
@@ -30,7 +30,59 @@ def _section(df: DataFrame, by: Sequence[str], section: str, rank, item, artist,
 
 def listening_report(plays: DataFrame, by: Sequence[str] = ("listener_id",), k: int = 5,
                      tz: str = "UTC") -> DataFrame:
-    """Per listener (or, with ``by=()``, over the whole table) the report as (section, rank, item, artist, value)."""
+    """Per listener (or, with ``by=()``, over the whole table) the report as (section, rank, item, artist, value).
+
+    Per listener, plays are scanned twice: once into a song-level aggregate (plays
+    and exact seconds per track name and artist) from which windows over each
+    listener's aggregated rows give the totals, the top tracks and the top artists
+    in one pass, and once into the (listener, hour) aggregate for the peak hour.
+    """
+    by = list(by)
+    if not by:
+        return _sections(plays, by, k, tz)
+    songs = plays.groupBy(*by, "track_name", "artist_name").agg(
+        F.count(F.lit(1)).alias("plays"), F.sum(C.exact_seconds("duration_s")).alias("seconds"),
+    )
+    listener = Window.partitionBy(*by)
+    per_artist = Window.partitionBy(*by, "artist_name")
+    ranked = (
+        songs.withColumn("_total_plays", F.sum("plays").over(listener))
+        .withColumn("_total_seconds", F.sum("seconds").over(listener))
+        .withColumn("_artist_plays", F.sum("plays").over(per_artist))
+        .withColumn("_track_rank", F.row_number().over(listener.orderBy(*ranking_order("plays", ["track_name", "artist_name"]))))
+        .withColumn("_artist_rep", F.row_number().over(per_artist.orderBy(*ranking_order("plays", ["track_name"]))) == 1)
+        .withColumn("_artist_rank", F.row_number().over(listener.orderBy(
+            F.col("_artist_rep").desc(), *ranking_order("_artist_plays", ["artist_name"]))))
+    )
+    null = F.lit(None).cast("string")
+    first = F.col("_track_rank") == 1
+    entries = F.array(
+        _entry("total_plays", 1, null, null, F.col("_total_plays"), first),
+        _entry("total_hours", 1, null, null, C.round_hours(F.col("_total_seconds")), first),
+        _entry("top_tracks", F.col("_track_rank"), F.col("track_name"), F.col("artist_name"), F.col("plays"),
+              F.col("_track_rank") <= k),
+        _entry("top_artists", F.col("_artist_rank"), F.col("artist_name"), null, F.col("_artist_plays"),
+              F.col("_artist_rep") & (F.col("_artist_rank") <= k)),
+    )
+    sections = ranked.select(*by, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")).select(*by, "e.*")
+    hours = plays.groupBy(*by, C.hour_of_day("played_at", tz).alias("hour")).agg(F.count(F.lit(1)).alias("plays"))
+    peak = _section(top_k(hours, "plays", ["hour"], 1, by), by, "peak_hour", F.lit(1), F.col("hour"), F.lit(None),
+                    F.col("plays"))
+    return sections.unionByName(peak)
+
+
+def _entry(section: str, rank, item, artist, value, keep):
+    """One report row as a struct, or NULL when ``keep`` is false."""
+    rank_col = F.lit(rank) if isinstance(rank, int) else rank
+    return F.when(keep, F.struct(
+        F.lit(section).alias("section"), rank_col.cast("int").alias("rank"), item.cast("string").alias("item"),
+        artist.cast("string").alias("artist"), value.cast(DEC).alias("value"),
+    ))
+
+
+def _sections(plays: DataFrame, by: Sequence[str], k: int, tz: str) -> DataFrame:
+    """The report as a union of separately planned sections (used for the whole table, where
+    each ranking is a global top-k rather than a window)."""
     by = list(by)
     songs = plays.groupBy(*by, "track_name", "artist_name").agg(
         F.count(F.lit(1)).alias("plays"), F.sum(C.exact_seconds("duration_s")).alias("seconds"),
