@@ -35,9 +35,9 @@ def _stored_keys(plays: DataFrame, skips: DataFrame, within: Bounds | None = Non
 
 
 def stage_history(raw: DataFrame, plays: DataFrame, skips: DataFrame, strict: bool = True,
-                  within: Bounds | None = None) -> DataFrame:
+                  within: Bounds | None = None, count_as: str | None = None) -> DataFrame:
     """Deduplicated track records of both targets with ``_new`` = key not stored in its target."""
-    deduped = H.deduped_history(raw, strict=strict)
+    deduped = H.deduped_history(raw, strict=strict, count_as=count_as)
     stored = _stored_keys(plays, skips, within)
     joined = deduped.join(stored, ["target", *schemas.EVENT_KEY], "left")
     return joined.withColumn("_new", F.col("_stored").isNull()).drop("_stored")
@@ -99,20 +99,21 @@ def load_history(spark: SparkSession, raw: DataFrame, plays_path: str, skips_pat
 
 
 def load_stats(raw: DataFrame, plays: DataFrame, skips: DataFrame) -> DataFrame:
-    """Per listener and target: rows found, distinct keys, and keys not stored yet (long form)."""
-    events = H.track_events(raw, strict=True)
-    found = events.groupBy("listener_id", "target").agg(F.count(F.lit(1)).alias("rows")) \
-        .withColumn("stage", F.lit("found"))
-    staged = stage_history(raw, plays, skips)
-    deduped = staged.groupBy("listener_id", "target").agg(
-        F.count(F.lit(1)).alias("deduped"), F.count_if(F.col("_new")).alias("inserted")
+    """Per listener and target: rows found, distinct keys, and keys not stored yet (long form).
+
+    One scan of the export: the dedup aggregate also counts the records behind each
+    key, so the found counts are sums of those.
+    """
+    staged = stage_history(raw, plays, skips, count_as="_records")
+    per = staged.groupBy("listener_id", "target").agg(
+        F.sum("_records").alias("found"), F.count(F.lit(1)).alias("deduped"),
+        F.count_if(F.col("_new")).alias("inserted"),
     )
-    long = deduped.selectExpr(
-        "listener_id", "target", "stack(2, 'deduped', deduped, 'inserted', inserted) as (stage, rows)"
+    long = per.selectExpr(
+        "listener_id", "target",
+        "stack(3, 'found', found, 'deduped', deduped, 'inserted', inserted) as (stage, rows)",
     ).where(F.col("rows") > 0)
-    return found.unionByName(long.select("listener_id", "target", "rows", "stage")).select(
-        "listener_id", "target", "stage", F.col("rows").cast("bigint").alias("rows")
-    )
+    return long.select("listener_id", "target", "stage", F.col("rows").cast("bigint").alias("rows"))
 
 
 LOAD_STATS_SQL = """
