@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,12 +105,16 @@ def monthly_listening(plays: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def yearly_top_artist(plays: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Most played artist per listener and UTC year, with that year's total plays."""
+    """Most played artist per listener and UTC year, with that year's total plays.
+
+    The year total is a window sum over the aggregated (listener, year, artist) rows,
+    so the aggregate feeds one branch instead of being joined to itself.
+    """
     keyed = plays.select(*by, F.year("played_at").alias("year"), "artist_name")
     counts = keyed.groupBy(*by, "year", "artist_name").agg(F.count(F.lit(1)).alias("plays"))
-    ranked = top_k(counts, "plays", ["artist_name"], 1, [*by, "year"])
-    totals = counts.groupBy(*by, "year").agg(F.sum("plays").alias("year_plays"))
-    return ranked.join(totals, [*by, "year"]).select(
+    with_total = counts.withColumn("year_plays", F.sum("plays").over(Window.partitionBy(*by, "year")))
+    ranked = top_k(with_total, "plays", ["artist_name"], 1, [*by, "year"])
+    return ranked.select(
         *by, F.col("year").cast("int").alias("year"), "artist_name", "plays",
         F.col("year_plays").cast("bigint").alias("year_plays"),
     )

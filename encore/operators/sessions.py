@@ -8,7 +8,7 @@ listener's history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import columns as C
@@ -41,10 +41,10 @@ def platform_listening(plays: DataFrame) -> DataFrame:
     per = plays.groupBy("listener_id", "platform").agg(
         F.count(F.lit(1)).alias("plays"), F.sum(C.exact_seconds("duration_s")).alias("_s")
     )
-    totals = per.groupBy("listener_id").agg(F.sum("plays").alias("_n"))
-    return per.join(totals, "listener_id").select(
+    total = F.sum("plays").over(Window.partitionBy("listener_id"))
+    return per.select(
         "listener_id", "platform", "plays", C.round_hours(F.col("_s")).alias("hours"),
-        (F.col("plays") / F.col("_n")).cast("double").alias("share"),
+        (F.col("plays") / total).cast("double").alias("share"),
     )
 
 
