@@ -359,3 +359,20 @@ def test_range_buckets_for_hot_groups_match_reference(spark, sf_dir, name):
     }
     make, sql = funcs[name]
     assert_same(make(), duck(sf_dir), sql)
+
+
+def test_constraint_check_paths_agree(spark):
+    from encore.operators.keyed import check_constraints
+
+    p = plays(spark, [{"listener_id": 1, "played_at": ts("2024-01-01T00:00:00"), "track_id": "a"},
+                      {"listener_id": 1, "played_at": ts("2024-01-01T00:00:00"), "track_id": "a"},
+                      {"listener_id": None, "played_at": ts("2024-01-01T00:00:00"), "track_id": "a"},
+                      {"listener_id": None, "played_at": None, "track_id": "b"},
+                      {"listener_id": 2, "played_at": ts("2024-01-01T00:00:01"), "track_id": None}])
+    keys = ["listener_id", "played_at", "track_id"]
+    one_pass = check_constraints(p, "plays", keys, keys)
+    two_pass = check_constraints(p, "plays", keys + ["track_name"], keys).where("column <> 'track_name'")
+    assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, two_pass.collect()))
+    got = {(r.rule, r.column): r.rows for r in one_pass.collect()}
+    assert got == {("not_null", "listener_id"): 2, ("not_null", "played_at"): 1, ("not_null", "track_id"): 1,
+                   ("unique", "listener_id,played_at,track_id"): 2}
