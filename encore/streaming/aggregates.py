@@ -46,3 +46,11 @@ def artist_counts_now(spark: SparkSession, sink_path: str) -> DataFrame:
     return current_state(spark, sink_path, ["listener_id", "artist_name"]).select(
         "listener_id", "artist_name", F.col("plays").cast("bigint").alias("plays")
     )
+
+
+def top_artists_now(spark: SparkSession, sink_path: str, k: int = 5) -> DataFrame:
+    """Each listener's current top artists, read from the running counts at any time."""
+    from encore.operators.ranking import top_k
+
+    counts = artist_counts_now(spark, sink_path)
+    return top_k(counts, "plays", ["artist_name"], k, ["listener_id"]).select("listener_id", "rank", "artist_name", "plays")

@@ -239,3 +239,16 @@ def test_replayed_stream_batches_add_nothing(spark, sf_dir, scratch):
     counts = (spark.read.parquet(f"{scratch}/plays").count(), spark.read.parquet(f"{scratch}/skips").count())
     SI.apply_history_batch(spark, rawdf, f"{scratch}/plays", f"{scratch}/skips")
     assert (spark.read.parquet(f"{scratch}/plays").count(), spark.read.parquet(f"{scratch}/skips").count()) == counts
+
+
+def test_top_artists_read_from_running_counts_equal_batch(spark, sf_dir, scratch):
+    from encore.operators.analytics import top_artists
+
+    p = read_table(spark, sf_dir, "plays")
+    for i, part in enumerate(p.randomSplit([0.3, 0.7], seed=3)):
+        _land(part, f"{scratch}/land/drop-{i}")
+    AG.start_artist_counts(landed_files(spark, f"{scratch}/land/drop-*", schemas.PLAYS, 1), f"{scratch}/sink",
+                           f"{scratch}/ck").awaitTermination()
+    now = AG.top_artists_now(spark, f"{scratch}/sink")
+    batch = top_artists(p)
+    assert now.exceptAll(batch).count() == 0 and batch.exceptAll(now).count() == 0
