@@ -17,6 +17,7 @@ READ_ONLY = [
     "track_artist_catalog", "artist_genre_lookup", "song_id_lookup", "audience_counts", "latest_responses",
     "whole_table_report", "approx_unique_artists", "approx_unique_tracks", "approx_heavy_songs",
     "history_plays", "history_skips", "recent_play_items", "playlist_headers", "playlist_page_items",
+    "listening_sessions", "platform_listening", "daily_activity", "artist_loyalty", "parse_history_export",
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
