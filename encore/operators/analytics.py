@@ -121,19 +121,22 @@ def yearly_top_artist(plays: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def skip_share_by_track(plays: DataFrame, skips: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Plays, skips and skip share per listener and track; both sides are aggregated before the join."""
-    p = plays.where(F.col("track_id").isNotNull()).groupBy(*by, "track_id").agg(
-        F.count(F.lit(1)).alias("plays")
-    )
-    s = skips.where(F.col("track_id").isNotNull()).groupBy(*by, "track_id").agg(
-        F.count(F.lit(1)).alias("skips")
+    """Plays, skips and skip share per listener and track.
+
+    Both tables are tagged and unioned into one aggregate (partially aggregated on
+    each side), so there is one shuffle and no join.
+    """
+    tagged = plays.where(F.col("track_id").isNotNull()).select(
+        *by, "track_id", F.lit(1).alias("_p"), F.lit(0).alias("_s")
+    ).unionByName(skips.where(F.col("track_id").isNotNull()).select(
+        *by, "track_id", F.lit(0).alias("_p"), F.lit(1).alias("_s")
+    ))
+    both = tagged.groupBy(*by, "track_id").agg(
+        F.sum("_p").cast("bigint").alias("plays"), F.sum("_s").cast("bigint").alias("skips")
     )
-    both = p.join(s, [*by, "track_id"], "full_outer")
-    plays_n = F.coalesce(F.col("plays"), F.lit(0)).cast("bigint")
-    skips_n = F.coalesce(F.col("skips"), F.lit(0)).cast("bigint")
     return both.select(
-        *by, "track_id", plays_n.alias("plays"), skips_n.alias("skips"),
-        (skips_n.cast("double") / (plays_n + skips_n).cast("double")).alias("skip_share"),
+        *by, "track_id", "plays", "skips",
+        (F.col("skips").cast("double") / (F.col("plays") + F.col("skips")).cast("double")).alias("skip_share"),
     )
 
 
