@@ -9,16 +9,17 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC instants, adaptive execution (runtime
+# Settings every job relies on: UTC instants, ANSI errors (a malformed instant or
+# an overflow fails the job instead of becoming NULL), adaptive execution (runtime
 # coalescing, skew-join splitting, size-checked broadcast conversion).
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -65,8 +66,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique path under the shared folder for one job's output."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "encore-work", f"{name}-{uuid.uuid4().hex[:12]}")
+    """A fresh, unique path under the shared folder for one job's output.
+
+    The folder's scheme is kept, so a shared mount named ``file:///mnt/shared`` is not
+    looked up on the cluster's default file system instead.
+    """
+    return f"{checkpoint_dir(spark).rstrip('/')}/encore-work/{name}-{uuid.uuid4().hex[:12]}"
