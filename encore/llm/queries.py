@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import embeddings, language, mixing, packing, quality, sharding, simhash
+from encore.llm import embeddings, language, mixing, packing, pages, pii, quality, sharding, simhash, substrings
 from encore.llm.common import read, staged, words
 
 
@@ -70,3 +70,28 @@ def group_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", simhash.fingerprints(F.col("text"), 3).alias("point"))
     grouped = simhash.group(staged(docs, "document-fingerprints"), "point", max_bits=2)
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("point"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 13-word passages that an earlier one has."""
+    cleaned = substrings.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"), window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = pages.extract(read(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of personal data in every document."""
+    found = read(spark, folder, "documents").select("doc_id", pii.spans(F.col("text")).alias("found"))
+    told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("found", lambda s: s["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(kind) for kind in pii.KINDS],
+                        F.sha2(told(base), 256).alias("base_sha256"), told(F.col("found")).alias("spans"))
