@@ -21,6 +21,7 @@ most once from each block.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -214,14 +215,21 @@ def remove_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", te
         rows = []
         for shard, part in _by((key[order] % np.uint64(n_shards)).astype(np.int64), n_shards):
             part = order[part]
-            texts = [runs.data[a:b] for a, b in zip(runs.start[low[part]].tolist(), runs.end[high[part] - 1].tolist())]
-            rows.append((shard, block, _binary(key[part]), _binary(code[part]), _binary(ids[doc[part]]), texts))
-        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.binary()))
-        return pa.Table.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names=["shard", "block", "keys", "codes", "docs", "runs"])
+            start, end = runs.start[low[part]], runs.end[high[part] - 1]
+            texts = b"".join([runs.data[a:b] for a, b in zip(start.tolist(), end.tolist())])
+            rows.append((shard, block, _binary(key[part]), _binary(code[part]), _binary(ids[doc[part]]),
+                         _binary((end - start).astype("<u4")), zlib.compress(texts, 1)))
+        kinds = (pa.int32(), pa.int32(), *[pa.binary()] * 5)
+        return pa.Table.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)],
+                                    names=["shard", "block", "keys", "codes", "docs", "sizes", "runs"])
 
     def judge(group: pa.Table) -> pa.Table:
         keys, codes, ids = (_joined(group.column(c), t).tolist() for c, t in (("keys", "<u8"), ("codes", "<u8"), ("docs", "<i8")))
-        texts = [tuple(r.split()) for runs in group.column("runs").to_pylist() for r in runs]
+        texts, counts = [], []
+        for packed, sizes in zip(group.column("runs").to_pylist(), group.column("sizes").to_pylist()):
+            data, ends = zlib.decompress(packed), np.cumsum(np.frombuffer(sizes, "<u4")).tolist()
+            texts += [tuple(data[a:b].split()) for a, b in zip([0, *ends], ends)]
+            counts.append(len(ends))
         by_key = defaultdict(list)
         for i, key in enumerate(keys):
             by_key[key].append(i)
@@ -231,8 +239,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", te
             for i in members:
                 first[i], bits[i] = found[texts[i]]
         codes, rows, at = np.array(codes, np.uint64), [], 0
-        for block, runs in zip(group.column("block").to_pylist(), group.column("runs")):
-            part = slice(at, at := at + len(runs))
+        for block, count in zip(group.column("block").to_pylist(), counts):
+            part = slice(at, at := at + count)
             rows.append((block, _binary(codes[part]), _binary(first[part]), _binary(bits[part])))
         return pa.table({n: pa.array([r[i] for r in rows], t) for i, (n, t) in enumerate(
             (("block", pa.int32()), ("codes", pa.binary()), ("firsts", pa.binary()), ("bits", pa.binary())))})
@@ -280,6 +288,6 @@ def remove_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", te
     marks = anchors.groupBy("shard").applyInArrow(shared, "block int, keys binary, common binary")
     by_block = dealt.groupBy("block")
     sent = by_block.cogroup(marks.groupBy("block")).applyInArrow(
-        send, "shard int, block int, keys binary, codes binary, docs binary, runs array<binary>")
+        send, "shard int, block int, keys binary, codes binary, docs binary, sizes binary, runs binary")
     findings = sent.groupBy("shard").applyInArrow(judge, "block int, codes binary, firsts binary, bits binary")
     return by_block.cogroup(findings.groupBy("block")).applyInArrow(drop, "doc_id long, n_words long, n_removed long, kept string")
