@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -26,44 +26,44 @@ REMEMBERED = 700_000
 RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
-class WordTokenizer:
-    """Ids of a text as little-endian unsigned 32-bit bytes, for tokenizers that never join words.
+class WordTokenizer(dict):
+    """Ids of words as little-endian unsigned 32-bit bytes, for tokenizers that never join words.
 
     Rare words are costly to encode and common ones frequent, so ids are remembered by
     word, and for new words by their letter runs, which many of them share.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_word: dict[bytes, bytes] = {}
         self.by_run: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
+    def __missing__(self, key: bytes) -> bytes:
+        word = key.decode()
         if "<|" in word or "\u03a3" in word:  # special tokens are found before the text is split; capital sigma has two lower cases
-            return self._encode(word)
-        known, out = self.by_run, []
-        for run in RUNS.findall(unicodedata.normalize("NFC", word).lower()):
-            if (ids := known.get(run)) is None:
-                ids = known[run] = self._encode(run)
-            out.append(ids)
-        return b"".join(out)
+            ids = self._encode(word)
+        else:
+            known, parts = self.by_run, []
+            for run in RUNS.findall((word if word.isascii() else unicodedata.normalize("NFC", word)).lower()):
+                if (part := known.get(run)) is None:
+                    part = known[run] = self._encode(run)
+                parts.append(part)
+            ids = b"".join(parts)
+        self[key] = ids
+        return ids
 
     def ids(self, text: str) -> bytes:
-        known = self.by_word
-        if len(known) > REMEMBERED:
-            known.clear()
-        if len(self.by_run) > REMEMBERED:
-            self.by_run.clear()
-        words = text.encode().split()  # on the six ASCII separators only
-        for word in set(words).difference(known):
-            known[word] = self._word(word.decode())
-        return b"".join([known[w] for w in words])
+        """The ids of a text, which is split on the six ASCII separators only."""
+        for known in (self, self.by_run):
+            if len(known) > REMEMBERED:
+                known.clear()
+        return b"".join(map(self.__getitem__, text.encode().split()))
 
 
 @lru_cache(maxsize=1)
