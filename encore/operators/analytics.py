@@ -42,8 +42,15 @@ def unique_tracks(plays: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def first_play(plays: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Earliest play per listener; ties go to the lowest track_id."""
+    """Earliest play per listener; ties go to the lowest track_id.
+
+    The earliest instant is a hash aggregate over all plays; only the plays at that
+    instant go into the tie-break, whose struct minimum has to sort.
+    """
     first = F.min(F.struct("played_at", "track_id", "track_name", "artist_name")).alias("f")
+    if by:
+        earliest = plays.groupBy(*by).agg(F.min("played_at").alias("played_at"))
+        plays = plays.join(earliest, [*by, "played_at"], "left_semi")
     return plays.groupBy(*by).agg(first).select(*by, "f.*")
 
 

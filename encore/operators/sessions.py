@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import columns as C
-from encore.operators.streaks import MAX_BUCKET_ROWS, mark_runs
+from encore.operators.streaks import mark_runs
 
 
 def within_gap(gap_minutes: int):
@@ -24,11 +24,10 @@ def within_gap(gap_minutes: int):
     return continues
 
 
-def listening_sessions(plays: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600,
-                       max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
+def listening_sessions(plays: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
     """One row per (listener, session): start, end, plays and hours."""
     marked = mark_runs(plays, fields=("played_at",), continues=within_gap(gap_minutes),
-                       bucket_seconds=bucket_seconds, max_bucket_rows=max_bucket_rows)
+                       bucket_seconds=bucket_seconds)
     return marked.groupBy("listener_id", F.col("run_no").alias("session_no")).agg(
         F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at"),
         F.count(F.lit(1)).alias("plays"),
@@ -36,6 +35,25 @@ def listening_sessions(plays: DataFrame, gap_minutes: int = 30, bucket_seconds:
     )
 
 
+def listening_sessions_by_platform(plays: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
+    """Sessions that also end where the platform changes, with the platform they were handed over from.
+
+    NULL platforms equal each other. ``handed_from`` is set if the previous session ended at
+    most ``gap_minutes`` before this one began and both platforms are known.
+    """
+    near = within_gap(gap_minutes)
+    marked = mark_runs(plays, fields=("played_at", "platform"), bucket_seconds=bucket_seconds,
+                       continues=lambda prev, cur: near(prev, cur) & prev["platform"].eqNullSafe(cur["platform"]))
+    sessions = marked.groupBy("listener_id", F.col("run_no").alias("session_no"), "platform").agg(
+        F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("plays"), (F.sum("duration_s") / 3600).alias("hours"))
+    before = Window.partitionBy("listener_id").orderBy("session_no")  # one row per session
+    gap_us = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(before))
+    handed = F.when((gap_us <= gap_minutes * 60_000_000) & F.col("platform").isNotNull(), F.lag("platform").over(before))
+    return sessions.select("listener_id", "session_no", "started_at", "ended_at", "platform", "plays", "hours",
+                           handed.alias("handed_from"))
+
+
 def platform_listening(plays: DataFrame) -> DataFrame:
     """Plays, hours and share of plays per listener and platform (NULL platform is a group)."""
     per = plays.groupBy("listener_id", "platform").agg(

@@ -5,10 +5,9 @@ A run continues while track_name and artist_name both equal the previous play's
 ordered over a whole listener's history puts that listener - or, for a single
 timeline, the whole table - into one task. Instead:
 
-1. Rows are bucketed by time (``bucket_seconds``), or, when a check finds a
-   (group, bucket) too big for one task, by balanced range partitions of the order
-   key. Within each (group, bucket) a window marks local run starts and numbers
-   them (``local_id``).
+1. Rows are bucketed by time (``bucket_seconds``). Within each (group, bucket) a
+   window marks local run starts and numbers them (``local_id``). A bucket should fit
+   one task: an hour suits one listener, a minute the timeline of all listeners.
 2. Each bucket is summarised as its first song, last song and number of starts.
 3. On that small table (one row per bucket), a window per group finds whether a
    bucket's first song continues the previous bucket's last (``cont``) and the runs
@@ -17,7 +16,7 @@ timeline, the whole table - into one task. Instead:
    ``is_new_run`` is ``1 - cont``.
 
 Only step 3 is ordered per group, over bucket summaries whose count is bounded by
-the time span (or the partition count), not by the number of plays.
+the time span, not by the number of plays.
 """
 
 from __future__ import annotations
@@ -40,51 +39,23 @@ def same_song(prev: Column, cur: Column) -> Column:
     )
 
 
-# A time bucket holding more rows than this is too big for one task; the buckets are
-# then cut from the data instead (range partitions of the order key).
-MAX_BUCKET_ROWS = 4_000_000
-
-
 def _time_bucket(bucket_seconds: int) -> Column:
-    # Non-nullable, so the join back infers no extra filter on one branch only and
-    # both branches keep one identical scan + shuffle, which adaptive execution reuses.
+    # Never NULL, so rows without a time keep a bucket and survive the join back.
     return F.coalesce(
         F.floor(F.unix_micros("played_at") / F.lit(bucket_seconds * 1_000_000)), F.lit(-(2**62))
     ).alias("_bucket")
 
 
-def bucketed(plays: DataFrame, by: Sequence[str], order: Sequence[str], bucket_seconds: int,
-             max_bucket_rows: int | None) -> DataFrame:
-    """Rows with an order-preserving ``_bucket`` whose groups stay small.
-
-    Time buckets are used when the largest (group, bucket) holds at most
-    ``max_bucket_rows`` rows (one small aggregate checks it). Otherwise, when one
-    listener or one stretch of time holds a large share of the rows, buckets are the
-    partitions of a range partitioning on (group, order), which sampling keeps
-    balanced; partition ids rise with the order key, so bucket order is time order.
-    """
-    rows = plays.select("*", _time_bucket(bucket_seconds))
-    if max_bucket_rows is None:
-        return rows
-    largest = rows.groupBy(*by, "_bucket").count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= max_bucket_rows:
-        return rows
-    n = max(int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = plays.repartitionByRange(n, *[F.col(c) for c in [*by, *order]])
-    return ranged.select("*", F.spark_partition_id().cast("bigint").alias("_bucket"))
-
-
 def mark_runs(plays: DataFrame, by: Sequence[str] = BY, order: Sequence[str] = ("played_at", "track_id"),
               bucket_seconds: int = 3600, fields: Sequence[str] = SONG,
-              continues: Callable[[Column, Column], Column] = same_song,
-              max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
+              continues: Callable[[Column, Column], Column] = same_song) -> DataFrame:
     """Every plays row with ``is_new_run`` (int) and ``run_no`` (bigint, from 1 per group).
 
     ``continues(prev, cur)`` decides whether a row continues the previous row's run;
     both arguments are structs of ``fields`` (a NULL ``prev`` never continues).
     """
     by, order, fields = list(by), list(order), list(fields)
-    rows = bucketed(plays, by, order, bucket_seconds, max_bucket_rows)
+    rows = plays.select("*", _time_bucket(bucket_seconds))
     part = [*by, "_bucket"]
     w_local = Window.partitionBy(*part).orderBy(*order)
     prev = F.struct(*[F.lag(f).over(w_local).alias(f) for f in fields])
@@ -122,106 +93,33 @@ def mark_runs(plays: DataFrame, by: Sequence[str] = BY, order: Sequence[str] = (
     )
 
 
-def play_runs(plays: DataFrame, by: Sequence[str] = BY, bucket_seconds: int = 3600,
-              max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
+def play_runs(plays: DataFrame, by: Sequence[str] = BY, bucket_seconds: int = 3600) -> DataFrame:
     """Run starts and run numbers per listener, one row per plays row."""
-    return mark_runs(plays, by, bucket_seconds=bucket_seconds, max_bucket_rows=max_bucket_rows).select(
+    return mark_runs(plays, by, bucket_seconds=bucket_seconds).select(
         *by, "played_at", "track_id", "is_new_run", "run_no"
     )
 
 
-def run_lengths(plays: DataFrame, by: Sequence[str] = BY, bucket_seconds: int = 3600,
-                max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
+def run_lengths(plays: DataFrame, by: Sequence[str] = BY, bucket_seconds: int = 3600) -> DataFrame:
     """Length of every run per listener; streaks of a listener sum to its play count."""
-    marked = mark_runs(plays, by, bucket_seconds=bucket_seconds, max_bucket_rows=max_bucket_rows)
-    return marked.groupBy(*by, "run_no").agg(
-        F.min("track_name").alias("track_name"),
-        F.min("artist_name").alias("artist_name"),
-        F.count(F.lit(1)).alias("streak"),
-    )
+    marked = mark_runs(plays, by, bucket_seconds=bucket_seconds)
+    # A run has one song, so its names are part of the key and the aggregate needs no sort.
+    return marked.groupBy(*by, "run_no", *SONG).agg(F.count(F.lit(1)).alias("streak"))
 
 
-def longest_streaks(plays: DataFrame, k: int = 5, by: Sequence[str] = BY, bucket_seconds: int = 3600,
-                    max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
+def longest_streaks(plays: DataFrame, k: int = 5, by: Sequence[str] = BY, bucket_seconds: int = 3600) -> DataFrame:
     """Per listener, the k songs with the longest run of consecutive plays."""
-    runs = run_lengths(plays, by, bucket_seconds, max_bucket_rows)
+    runs = run_lengths(plays, by, bucket_seconds)
     best = runs.groupBy(*by, *SONG).agg(F.max("streak").alias("max_consecutive_plays"))
     return top_k(best, "max_consecutive_plays", list(SONG), k, by).select(
         *by, "rank", *SONG, "max_consecutive_plays"
     )
 
 
-def single_timeline_streaks(plays: DataFrame, k: int = 5, bucket_seconds: int = 3600,
-                            max_bucket_rows: int | None = MAX_BUCKET_ROWS) -> DataFrame:
+def single_timeline_streaks(plays: DataFrame, k: int = 5, bucket_seconds: int = 60) -> DataFrame:
     """Longest runs when the whole table is one timeline ordered by (played_at, track_id, listener_id)."""
     marked = mark_runs(plays, by=(), order=("played_at", "track_id", "listener_id"),
-                       bucket_seconds=bucket_seconds, max_bucket_rows=max_bucket_rows)
-    runs = marked.groupBy("run_no").agg(
-        F.min("track_name").alias("track_name"), F.min("artist_name").alias("artist_name"),
-        F.count(F.lit(1)).alias("streak"),
-    )
+                       bucket_seconds=bucket_seconds)
+    runs = marked.groupBy("run_no", *SONG).agg(F.count(F.lit(1)).alias("streak"))
     best = runs.groupBy(*SONG).agg(F.max("streak").alias("max_consecutive_plays"))
     return top_k(best, "max_consecutive_plays", list(SONG), k).select("rank", *SONG, "max_consecutive_plays")
-
-
-# ---- reference SQL (DuckDB): the plain single-window formulation ------------
-
-PLAY_RUNS_SQL = """
-WITH m AS (
-  SELECT listener_id, played_at, track_id,
-         CASE WHEN track_name = lag(track_name) OVER w AND artist_name = lag(artist_name) OVER w
-              THEN 0 ELSE 1 END AS is_new_run
-  FROM plays WINDOW w AS (PARTITION BY listener_id ORDER BY played_at, track_id))
-SELECT listener_id, played_at, track_id, is_new_run::INTEGER AS is_new_run,
-       sum(is_new_run) OVER (PARTITION BY listener_id ORDER BY played_at, track_id
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS run_no
-FROM m
-"""
-
-RUN_LENGTHS_SQL = """
-WITH m AS (
-  SELECT *, CASE WHEN track_name = lag(track_name) OVER w AND artist_name = lag(artist_name) OVER w
-                 THEN 0 ELSE 1 END AS is_new_run
-  FROM plays WINDOW w AS (PARTITION BY listener_id ORDER BY played_at, track_id)),
-r AS (
-  SELECT *, sum(is_new_run) OVER (PARTITION BY listener_id ORDER BY played_at, track_id
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no FROM m)
-SELECT listener_id, run_no::BIGINT AS run_no, min(track_name) AS track_name, min(artist_name) AS artist_name,
-       count(*) AS streak
-FROM r GROUP BY listener_id, run_no
-"""
-
-LONGEST_STREAKS_SQL = """
-WITH m AS (
-  SELECT *, CASE WHEN track_name = lag(track_name) OVER w AND artist_name = lag(artist_name) OVER w
-                 THEN 0 ELSE 1 END AS is_new_run
-  FROM plays WINDOW w AS (PARTITION BY listener_id ORDER BY played_at, track_id)),
-r AS (
-  SELECT *, sum(is_new_run) OVER (PARTITION BY listener_id ORDER BY played_at, track_id
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no FROM m),
-l AS (SELECT listener_id, run_no, min(track_name) AS track_name, min(artist_name) AS artist_name,
-             count(*) AS streak FROM r GROUP BY listener_id, run_no),
-b AS (SELECT listener_id, track_name, artist_name, max(streak) AS max_consecutive_plays
-      FROM l GROUP BY 1, 2, 3)
-SELECT listener_id, rn::INTEGER AS rank, track_name, artist_name, max_consecutive_plays FROM (
-  SELECT *, row_number() OVER (PARTITION BY listener_id ORDER BY max_consecutive_plays DESC,
-                               track_name ASC NULLS LAST, artist_name ASC NULLS LAST) AS rn FROM b)
-WHERE rn <= 5
-"""
-
-SINGLE_TIMELINE_STREAKS_SQL = """
-WITH m AS (
-  SELECT *, CASE WHEN track_name = lag(track_name) OVER w AND artist_name = lag(artist_name) OVER w
-                 THEN 0 ELSE 1 END AS is_new_run
-  FROM plays WINDOW w AS (ORDER BY played_at, track_id, listener_id)),
-r AS (
-  SELECT *, sum(is_new_run) OVER (ORDER BY played_at, track_id, listener_id
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no FROM m),
-l AS (SELECT run_no, min(track_name) AS track_name, min(artist_name) AS artist_name, count(*) AS streak
-      FROM r GROUP BY run_no),
-b AS (SELECT track_name, artist_name, max(streak) AS max_consecutive_plays FROM l GROUP BY 1, 2)
-SELECT rn::INTEGER AS rank, track_name, artist_name, max_consecutive_plays FROM (
-  SELECT *, row_number() OVER (ORDER BY max_consecutive_plays DESC, track_name ASC NULLS LAST,
-                               artist_name ASC NULLS LAST) AS rn FROM b)
-WHERE rn <= 5
-"""

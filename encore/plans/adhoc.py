@@ -2,8 +2,10 @@
 
 The text is wrapped as a subquery under an outer LIMIT, on its own lines so a
 trailing comment cannot swallow the closing bracket; a statement that is not a
-query (``WITH ... INSERT``) is then a parse error and writes nothing. Wrapping is
-not a sandbox: callers must be trusted.
+query (``WITH ... INSERT``) is then a parse error and writes nothing. Before a text
+runs, Spark's parser names the relations it reads: only the stored tables and the
+query's own WITH names are accepted, so no file can be read by its path. Functions that
+run host code are refused.
 """
 
 from __future__ import annotations
@@ -11,7 +13,9 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from encore.session import configure
 from encore.sources.tables import read_table
 
 STORED_TABLES = ("plays", "past_skips", "playlist_tracks", "playlist_snapshots", "stream_counts")
@@ -19,14 +23,42 @@ STORED_TABLES = ("plays", "past_skips", "playlist_tracks", "playlist_snapshots",
 _LEADING = re.compile(r"^\s*(?:--[^\n]*\n\s*|/\*.*?\*/\s*)*", re.S)
 
 
+_RELATION = re.compile(r"'UnresolvedRelation \[([^\]]*)\]")
+_WITH_NAMES = re.compile(r"CTE \[([^\]]*)\]")
+_HOST_CODE = re.compile(r"\b(java_method|reflect|try_reflect)\b", re.I)
+
+
 class NotAQuery(ValueError):
     """The text does not start with SELECT or WITH."""
 
 
-def register_tables(spark: SparkSession, data_dir: str, names=STORED_TABLES) -> None:
-    """Expose stored tables as temporary views under their own names."""
+class NotAllowed(ValueError):
+    """The query reads something other than the stored tables, or runs host code."""
+
+
+def register_tables(spark: SparkSession, data_dir: str, names=STORED_TABLES, listener_id: int | None = None) -> None:
+    """Expose stored tables as temporary views under their own names, with instants in UTC.
+
+    With ``listener_id`` the tables that hold listens show that listener's rows only.
+    """
+    configure(spark)
     for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        table = read_table(spark, data_dir, name)
+        if listener_id is not None and "listener_id" in table.columns:
+            table = table.where(F.col("listener_id") == listener_id)
+        table.createOrReplaceTempView(name)
+
+
+def screen(spark: SparkSession, query: str) -> None:
+    """Raise NotAllowed if a query reaches beyond the stored tables; nothing is run."""
+    if _HOST_CODE.search(query):
+        raise NotAllowed("functions that run host code are not accepted")
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(query).toString()
+    own = {name.strip().lower() for names in _WITH_NAMES.findall(plan) for name in names.split(",")}
+    for relation in _RELATION.findall(plan):
+        name = relation.rsplit(", [", 1)[0].strip().lower()
+        if name not in own and name not in STORED_TABLES:
+            raise NotAllowed(f"only the stored tables can be read, not {name}")
 
 
 def adhoc_query(spark: SparkSession, sql: str, max_rows: int = 500) -> DataFrame:
@@ -35,4 +67,5 @@ def adhoc_query(spark: SparkSession, sql: str, max_rows: int = 500) -> DataFrame
     first = text.split(None, 1)[0].upper() if text else ""
     if first not in ("SELECT", "WITH"):
         raise NotAQuery("only SELECT or WITH queries are accepted")
+    screen(spark, text)
     return spark.sql(f"SELECT * FROM (\n{text}\n) AS q\nLIMIT {int(max_rows)}")

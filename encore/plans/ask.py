@@ -35,10 +35,13 @@ def describe_tables(names=STORED_TABLES) -> str:
     return "\n".join(lines + list(COLUMN_NOTES))
 
 
-def ask_listening_question(spark: SparkSession, data_dir: str, question: str,
+def ask_listening_question(spark: SparkSession, data_dir: str, listener_id: int, question: str,
                            write_sql: Callable[[str, str], str], max_rows: int = 500) -> DataFrame:
-    """Have ``write_sql(description, question)`` write the query, then run it over the stored tables."""
+    """Have ``write_sql(description, question)`` write the query, then run it over the listener's own listens.
+
+    Playlists and stream counts carry no listener and are shared.
+    """
     if not question or not question.strip():
         raise ValueError("empty question")
-    register_tables(spark, data_dir)
+    register_tables(spark, data_dir, listener_id=listener_id)
     return adhoc_query(spark, write_sql(describe_tables(), question.strip()), max_rows=max_rows)

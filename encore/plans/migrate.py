@@ -3,28 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from encore import schemas
 from encore.operators.keyed import conform_schema
 from encore.plans.storage import read_back, write_new
-
-
-def read_any_layout(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table with whatever columns its files carry; an absent table is empty plays."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schemas.PLAYS)
-        raise
+from encore.sources.tables import scan_table
 
 
 def migrate_plays(spark: SparkSession, src_path: str, dst_path: str) -> DataFrame:
     """Write the migrated plays table to a new location and return it.
 
     A missing artist_genres becomes NULL, stale columns are dropped, other values
-    are unchanged; a table already in the current layout comes back unchanged.
+    are unchanged. The table is read with the current columns, not those of one of its
+    files, so files of both layouts may lie side by side.
     """
-    write_new(conform_schema(read_any_layout(spark, src_path), schemas.PLAYS), dst_path)
+    write_new(conform_schema(scan_table(spark, src_path, schemas.PLAYS), schemas.PLAYS), dst_path)
     return read_back(spark, dst_path, schemas.PLAYS)

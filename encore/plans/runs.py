@@ -320,6 +320,12 @@ def run_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening_sessions(Tables(spark, data_dir).plays)
 
 
+def run_listening_sessions_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    from encore.operators.sessions import listening_sessions_by_platform
+
+    return listening_sessions_by_platform(Tables(spark, data_dir).plays)
+
+
 def run_platform_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     from encore.operators.sessions import platform_listening
 

@@ -71,6 +71,8 @@ def apply_history_batch(spark: SparkSession, batch: DataFrame, plays_path: str,
                                      schemas.EVENT_KEY, within=within)
         new_skips = insert_if_absent(skips, H.history_to_skips(deduped.where(F.col("target") == H.SKIPS_TARGET)),
                                      schemas.EVENT_KEY, within=within)
+        for new in (new_plays, new_skips):  # a key with a NULL would be added again by a replay
+            require_not_null(new, schemas.EVENT_KEY, "history stream batch")
         append_events(new_plays, plays_path, is_month_partitioned(plays))
         append_events(new_skips, skips_path, is_month_partitioned(skips))
     finally:

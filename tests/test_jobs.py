@@ -204,7 +204,7 @@ def test_history_load_into_month_folders_equals_flat(spark, sf_dir, scratch):
     a = history_load.load_history(spark, rawdf, *flat, f"{scratch}/st1").collect()
     b = history_load.load_history(spark, rawdf, *monthly, f"{scratch}/st2").collect()
     assert sorted(a) == sorted(b)
-    months = [n for n in os.listdir(monthly[0]) if n.startswith("played_month=")]
+    months = [n for n in os.listdir(monthly[0].removeprefix("file:")) if n.startswith("played_month=")]
     assert len(months) > 12
     p_flat = read_back(spark, flat[0], schemas.PLAYS)
     p_month = read_back(spark, monthly[0], schemas.PLAYS)

@@ -36,3 +36,9 @@ def test_landed_rows_resolve_like_service_answers(spark, scratch):
     landed.write.parquet(f"{scratch}/landed")
     got = {r.key: r.resolved for r in resolve_lookups(spark.read.parquet(f"{scratch}/landed"), ["track"]).collect()}
     assert got == {"b": True, "down-2": False}
+
+
+def test_calls_of_a_partition_are_paced(spark, scratch):
+    keys = spark.createDataFrame([(f"k{i}",) for i in range(4)], "key string")
+    times = sorted(r.received_at for r in lookup_by_key(keys, "track", make_stand_in(scratch), run_id=1, partitions=1, delay_s=0.2).collect())
+    assert all((b - a).total_seconds() >= 0.2 for a, b in zip(times, times[1:]))

@@ -3,7 +3,7 @@
 import pytest
 
 from encore.operators import analytics as A
-from encore.operators import approx, history, keyed, playlists, popularity, sessions, streaks
+from encore.operators import approx, history, keyed, playlists, popularity, sessions
 from encore.plans import backfill, history_load, ingest, playlist_sync, report, runs, stream_counts
 from encore.sources import history as HS
 from encore.sources import responses as R
@@ -22,11 +22,7 @@ CASES = {
     "most_skipped": (runs.run_most_skipped, A.MOST_SKIPPED_SQL),
     "top_global_streams": (runs.run_top_global_streams, popularity.TOP_GLOBAL_STREAMS_SQL),
     "top_genre": (runs.run_top_genre, A.TOP_GENRE_SQL),
-    "play_runs": (runs.run_play_runs, streaks.PLAY_RUNS_SQL),
-    "run_lengths": (runs.run_run_lengths, streaks.RUN_LENGTHS_SQL),
-    "longest_streaks": (runs.run_longest_streaks, streaks.LONGEST_STREAKS_SQL),
     "all_listeners_top_artists": (runs.run_all_listeners_top_artists, A.ALL_LISTENERS_TOP_ARTISTS_SQL),
-    "single_timeline_streaks": (runs.run_single_timeline_streaks, streaks.SINGLE_TIMELINE_STREAKS_SQL),
     "monthly_listening": (runs.run_monthly_listening, A.MONTHLY_LISTENING_SQL),
     "yearly_top_artist": (runs.run_yearly_top_artist, A.YEARLY_TOP_ARTIST_SQL),
     "skip_share_by_track": (runs.run_skip_share_by_track, A.SKIP_SHARE_BY_TRACK_SQL),

@@ -33,10 +33,10 @@ def brute_force(events):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(events=timeline, bucket=st.sampled_from([1, 3, 7]), max_rows=st.sampled_from([None, 2]))
-def test_stitched_runs_equal_sequential_scan(spark, events, bucket, max_rows):
+@given(events=timeline, bucket=st.sampled_from([1, 3, 7]))
+def test_stitched_runs_equal_sequential_scan(spark, events, bucket):
     rows = [{"listener_id": lst, "played_at": BASE + dt.timedelta(seconds=t), "track_id": f"t{t}",
              "track_name": SONGS[s][0], "artist_name": SONGS[s][1]} for lst, t, s in events]
     got = {(r.listener_id, int((r.played_at - BASE).total_seconds())): (r.is_new_run, r.run_no)
-           for r in play_runs(plays(spark, rows), bucket_seconds=bucket, max_bucket_rows=max_rows).collect()}
+           for r in play_runs(plays(spark, rows), bucket_seconds=bucket).collect()}
     assert got == brute_force(events)

@@ -335,30 +335,68 @@ def test_question_is_answered_through_the_guarded_path(spark, sf_dir):
         seen["d"], seen["q"] = description, question
         return "SELECT count(*) AS n FROM plays;"
 
-    out = ask_listening_question(spark, sf_dir, "  How many plays?  ", writer)
-    assert out.first().n > 0 and seen["q"] == "How many plays?" and "stream_counts(" in describe_tables()
+    out = ask_listening_question(spark, sf_dir, 1, "  How many plays?  ", writer)
+    from encore.sources.tables import read_table
+
+    assert out.first().n == read_table(spark, sf_dir, "plays").where("listener_id = 1").count() and seen["q"] == "How many plays?" and "stream_counts(" in describe_tables()
     with pytest.raises(NotAQuery):
-        ask_listening_question(spark, sf_dir, "drop it", lambda d, q: "DROP TABLE plays")
+        ask_listening_question(spark, sf_dir, 1, "drop it", lambda d, q: "DROP TABLE plays")
     with pytest.raises(ValueError):
-        ask_listening_question(spark, sf_dir, "   ", writer)
+        ask_listening_question(spark, sf_dir, 1, "   ", writer)
 
 
-@pytest.mark.parametrize("name", ["play_runs", "longest_streaks", "single_timeline_streaks", "listening_sessions"])
-def test_range_buckets_for_hot_groups_match_reference(spark, sf_dir, name):
-    from encore.operators import sessions as SE
+def test_runs_do_not_depend_on_exchange_reuse(spark, sf_dir):
     from encore.sources.tables import read_table
-    from tests.helpers import assert_same, duck
 
     p = read_table(spark, sf_dir, "plays")
-    funcs = {
-        "play_runs": (lambda: S.play_runs(p, max_bucket_rows=10), S.PLAY_RUNS_SQL),
-        "longest_streaks": (lambda: S.longest_streaks(p, max_bucket_rows=10), S.LONGEST_STREAKS_SQL),
-        "single_timeline_streaks": (lambda: S.single_timeline_streaks(p, max_bucket_rows=10),
-                                    S.SINGLE_TIMELINE_STREAKS_SQL),
-        "listening_sessions": (lambda: SE.listening_sessions(p, max_bucket_rows=10), SE.LISTENING_SESSIONS_SQL),
-    }
-    make, sql = funcs[name]
-    assert_same(make(), duck(sf_dir), sql)
+    with_reuse = S.single_timeline_streaks(p).collect()
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert S.single_timeline_streaks(p).collect() == with_reuse
+        assert S.play_runs(p).count() == p.count()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+
+
+def test_platform_sessions_name_the_hand_over(spark):
+    from encore.operators.sessions import listening_sessions_by_platform
+
+    seen = [("00:00", "phone"), ("00:30", "phone"), ("00:40", "tv"), ("01:11", "phone"), ("01:12", None), ("01:13", None), ("01:14", "tv")]
+    df = plays(spark, [{"listener_id": 1, "played_at": ts(f"2024-01-01T{t}:00"), "track_id": f"t{i}", "platform": p, "duration_s": 36.0}
+                       for i, (t, p) in enumerate(seen)])
+    got = [(r.platform, r.plays, r.handed_from) for r in listening_sessions_by_platform(df, bucket_seconds=600).orderBy("session_no").collect()]
+    assert got == [("phone", 2, None), ("tv", 1, "phone"), ("phone", 1, None), (None, 2, None), ("tv", 1, None)]
+
+
+@pytest.mark.parametrize("old_first", [True, False])
+def test_migration_keeps_genres_when_layouts_are_mixed(spark, scratch, old_first):
+    from encore.plans.migrate import migrate_plays
+
+    new = plays(spark, [{"listener_id": 1, "played_at": ts("2024-01-01T00:00:00"), "track_id": "a", "artist_genres": "jazz"}])
+    parts = [new.drop("artist_genres"), new] if old_first else [new, new.drop("artist_genres")]
+    for part in parts:
+        part.write.mode("append").parquet(f"{scratch}/mixed")
+    assert sorted(str(r.artist_genres) for r in migrate_plays(spark, f"{scratch}/mixed", f"{scratch}/out").collect()) == ["None", "jazz"]
+
+
+def test_adhoc_queries_reach_the_stored_tables_only(spark, sf_dir):
+    from encore.plans.adhoc import NotAllowed, adhoc_query, register_tables
+
+    register_tables(spark, sf_dir)
+    for sql in (f"SELECT * FROM parquet.`{sf_dir}/customer.parquet`", "SELECT java_method('java.lang.System', 'getenv', 'HOME') FROM plays",
+                "SELECT 1 FROM plays WHERE EXISTS (SELECT 1 FROM other)", "WITH a AS (SELECT 1 FROM secret) SELECT * FROM a"):
+        with pytest.raises(NotAllowed):
+            adhoc_query(spark, sql)
+    assert adhoc_query(spark, "WITH a AS (SELECT track_id FROM plays), b AS (SELECT * FROM a) SELECT count(*) AS n FROM b").first().n > 0
+
+
+def test_ad_hoc_hours_are_utc_in_any_session(spark, sf_dir):
+    from encore.plans.runs import run_adhoc_query
+
+    sql = "SELECT hour(played_at) AS h, count(*) AS n FROM plays GROUP BY 1 ORDER BY 1"
+    want = run_adhoc_query(spark, sf_dir, sql).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    assert run_adhoc_query(spark, sf_dir, sql).collect() == want
 
 
 def test_constraint_check_paths_agree(spark):
