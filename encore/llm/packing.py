@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 700_000
+#: Words and letter runs whose ids a worker remembers before it starts afresh. Runs cost most to encode.
+WORDS, LETTER_RUNS = 200_000, 600_000
 #: The tokenizer's own rule for where a text may be cut; no token crosses such a cut.
 RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
@@ -60,8 +60,8 @@ class WordTokenizer(dict):
 
     def ids(self, text: str) -> bytes:
         """The ids of a text, which is split on the six ASCII separators only."""
-        for known in (self, self.by_run):
-            if len(known) > REMEMBERED:
+        for known, most in ((self, WORDS), (self.by_run, LETTER_RUNS)):
+            if len(known) > most:
                 known.clear()
         return b"".join(map(self.__getitem__, text.encode().split()))
 
