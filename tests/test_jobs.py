@@ -14,7 +14,8 @@ from encore.sources.tables import read_table
 from encore.streaming import aggregates as AG
 from encore.streaming import ingest as SI
 from encore.streaming.common import landed_files
-from tests.rows import plays, raw, responses, track, ts
+from encore.streaming.popularity import start_stream_counts, store_unanswered
+from tests.rows import frame, plays, raw, responses, track, ts
 
 
 def copy(spark, sf_dir, name, dst):
@@ -87,7 +88,6 @@ def test_playlist_sync_then_unchanged_sync_changes_nothing(spark, sf_dir, scratc
 
 
 def test_failed_page_keeps_old_rows_and_snapshot(spark, scratch):
-    from tests.rows import frame
 
     frame(spark, schemas.PLAYLIST_SNAPSHOTS, [{"playlist_id": "p", "playlist_name": "Old", "snapshot_id": "s1"}]) \
         .write.parquet(f"{scratch}/snaps")
@@ -252,3 +252,27 @@ def test_top_artists_read_from_running_counts_equal_batch(spark, sf_dir, scratch
     now = AG.top_artists_now(spark, f"{scratch}/sink")
     batch = top_artists(p)
     assert now.exceptAll(batch).count() == 0 and batch.exceptAll(now).count() == 0
+
+
+@pytest.mark.parametrize("first, second", [("song_id", "audience"), ("audience", "song_id")])
+def test_streamed_count_is_stored_when_its_responses_land_apart(spark, scratch, first, second):
+    # Made-up responses of the second provider: t1 gets both, t2 never gets an audience.
+    landed = responses(spark, [
+        {"kind": "song_id", "key": "t1", "body": {"object": {"uuid": "u1", "name": "A"}}},
+        {"kind": "song_id", "key": "t2", "body": {"object": {"uuid": "u2", "name": "B"}}},
+        {"kind": "audience", "key": "u1", "body": {"items": [{"platform": "p", "plots": [{"date": "2026-01-01", "value": 7}]}]}}])
+    spark.createDataFrame([("t1", "A", "X"), ("t2", "B", "Y")], "track_id string, track_name string, artist_names string") \
+        .write.parquet(f"{scratch}/candidates")
+    frame(spark, schemas.STREAM_COUNTS, []).write.parquet(f"{scratch}/counts")
+
+    def stored():
+        return sorted((r.track_id, r.stream_count) for r in spark.read.parquet(f"{scratch}/counts").collect())
+
+    for k, kind in enumerate((first, second)):
+        _land(landed.where(F.col("kind") == kind), f"{scratch}/land/drop-{k}")
+        stream = landed_files(spark, f"{scratch}/land/drop-*", schemas.API_RESPONSES, 1)
+        start_stream_counts(spark, stream, f"{scratch}/candidates", f"{scratch}/counts", f"{scratch}/ck").awaitTermination()
+        assert stored() == [("t1", 7)] * k
+    for _ in range(2):
+        store_unanswered(spark, f"{scratch}/candidates", f"{scratch}/counts", f"{scratch}/ck")
+        assert stored() == [("t1", 7), ("t2", None)]
