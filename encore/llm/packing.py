@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 #: Words and letter runs whose ids a worker remembers before it starts afresh. Runs cost most to encode.
 WORDS, LETTER_RUNS = 200_000, 600_000
+#: Bytes of ids that a worker gathers before it hands them on.
+SENT_BYTES = 2_000_000
 #: The tokenizer's own rule for where a text may be cut; no token crosses such a cut.
 RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
@@ -89,16 +91,25 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int = 4096,
     """
     added = T.StructType.fromDDL("start long, length long, ids binary, doc_tokens long")
     kept = docs.drop(*added.names, "sequence_id", "offset")
-    names = [c for c in kept.columns if c != text]
-
-    @F.arrow_udf(T.ArrayType(added))
-    def cut(texts: pa.Array) -> pa.Array:
-        tokenizer, rows = _tokenizer(tokenizer_path), []
-        for t in texts:
-            ids = tokenizer.ids(t.as_py() or "") + end_id.to_bytes(4, "little")
-            n = len(ids) // 4
-            rows.append([{"start": s, "length": k, "ids": ids[4 * s: 4 * (s + k)], "doc_tokens": n} for s, k in pieces(n, longest)])
-        return pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())])))
-
-    return kept.select(*names, F.inline(cut(text))).withColumns(
-        {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    others = kept.select(*[c for c in kept.columns if c != text]).schema
+    names = [*others.names, *added.names]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, end = _tokenizer(tokenizer_path), end_id.to_bytes(4, "little")
+        for batch in batches:
+            rows, waiting = [], 0
+            for i, t in enumerate(batch.columns[-1]):
+                ids = tokenizer.ids(t.as_py() or "") + end
+                n = len(ids) // 4
+                rows += [(i, s, k, ids[4 * s: 4 * (s + k)], n) for s, k in pieces(n, longest)]
+                waiting += len(ids)
+                if waiting > SENT_BYTES or i + 1 == len(batch):
+                    at, *columns = zip(*rows)
+                    yield pa.RecordBatch.from_arrays(
+                        [c.take(pa.array(at)) for c in batch.columns[:-1]]
+                        + [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.int64()))],
+                        names=names)
+                    rows, waiting = [], 0
+
+    cut_up = kept.select(*others.names, text).mapInArrow(cut, T.StructType(others.fields + added.fields))
+    return cut_up.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
