@@ -42,12 +42,17 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, folder: str, sample: int = 2000) -> DataFrame:
-    """The language of every document, learned from at most ``sample`` labelled ones outside the held-out third."""
+    """The language of every document, learned from at most ``sample`` labelled ones outside the held-out third.
+
+    The sample is the labelled documents with the lowest hashes of their ids. A count tells
+    below which hash twice as many are to be expected, so tasks send the driver no others.
+    """
     docs = read(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    labelled = docs.where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
-        "text", "lang", F.xxhash64("doc_id").alias("order"))
-    rows = labelled.orderBy("order").limit(sample).collect()
+    labelled = docs.where(~held_out & F.col("lang").isNotNull()).withColumn("order", F.xxhash64("doc_id"))
+    share = min(1.0, 2 * sample / max(1, labelled.count()))
+    low = labelled.where((F.col("order") <= int((share - 0.5) * (2**64 - 2**12))) & F.col("text").isNotNull())
+    rows = low.select("text", "lang", "order").orderBy("order").limit(sample).collect()
     model = language.train([r["text"] for r in rows], [r["lang"] for r in rows])
     found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
