@@ -17,7 +17,7 @@ from encore import schemas
 from encore.functions import columns as C
 from encore.operators import history as H
 from encore.operators.keyed import Bounds, require_not_null, stored_within
-from encore.plans.storage import append_events, is_month_partitioned, write_new
+from encore.plans.storage import append_events, is_month_partitioned, staging, stored_table, write_new
 from encore.sources.tables import scan_table
 
 STATS_SCHEMA = T.StructType([
@@ -59,7 +59,7 @@ def export_census(raw: DataFrame) -> tuple[dict[str, int], Bounds | None]:
 
 
 def load_history(spark: SparkSession, raw: DataFrame, plays_path: str, skips_path: str,
-                 staging_path: str) -> DataFrame:
+                 plays_base: str | None = None, skips_base: str | None = None) -> DataFrame:
     """Append new history rows to the stored tables; returns counts per target.
 
     A census of the export gives the found counts and its time range; the stored
@@ -68,11 +68,14 @@ def load_history(spark: SparkSession, raw: DataFrame, plays_path: str, skips_pat
     with its ``_new`` flag but carries the payload only for new rows, so the counts
     are read back exactly from a written table (they stay right when tasks are
     retried) without rewriting old rows. New rows are appended in the stored
-    table's layout. Fails before appending anything on a ts that does not parse or
+    table's layout, and the staged rows are removed. Keys under the bases, which are
+    only read, count as stored too. Fails before appending anything on a ts that does not parse or
     a NULL key; rerunning with the same export inserts nothing.
     """
-    plays = scan_table(spark, plays_path, schemas.PLAYS)
-    skips = scan_table(spark, skips_path, schemas.PAST_SKIPS)
+    plays = stored_table(spark, plays_path, schemas.PLAYS, plays_base)
+    skips = stored_table(spark, skips_path, schemas.PAST_SKIPS, skips_base)
+    monthly = [is_month_partitioned(scan_table(spark, path, schema))
+               for path, schema in ((plays_path, schemas.PLAYS), (skips_path, schemas.PAST_SKIPS))]
     found, within = export_census(raw)
 
     staged = stage_history(raw, plays, skips, strict=True, within=within)
@@ -80,17 +83,15 @@ def load_history(spark: SparkSession, raw: DataFrame, plays_path: str, skips_pat
     slim = staged.select(*[
         F.col(c) if c in keep else F.when(F.col("_new"), F.col(c)).alias(c) for c in staged.columns
     ])
-    write_new(slim, staging_path)
-
-    stage = spark.read.parquet(staging_path)
-    counts = {r["target"]: r for r in stage.groupBy("target").agg(
-        F.count(F.lit(1)).alias("deduped"), F.count_if(F.col("_new")).alias("inserted")).collect()}
-    new = stage.where(F.col("_new"))
-    require_not_null(new, schemas.EVENT_KEY, "history load")
-    append_events(H.history_to_plays(new.where(F.col("target") == H.PLAYS_TARGET)), plays_path,
-                  is_month_partitioned(plays))
-    append_events(H.history_to_skips(new.where(F.col("target") == H.SKIPS_TARGET)), skips_path,
-                  is_month_partitioned(skips))
+    with staging(spark, "history-staging") as staging_path:
+        write_new(slim, staging_path)
+        stage = spark.read.schema(slim.schema).parquet(staging_path)
+        counts = {r["target"]: r for r in stage.groupBy("target").agg(
+            F.count(F.lit(1)).alias("deduped"), F.count_if(F.col("_new")).alias("inserted")).collect()}
+        new = stage.where(F.col("_new"))
+        require_not_null(new, schemas.EVENT_KEY, "history load")
+        append_events(H.history_to_plays(new.where(F.col("target") == H.PLAYS_TARGET)), plays_path, monthly[0])
+        append_events(H.history_to_skips(new.where(F.col("target") == H.SKIPS_TARGET)), skips_path, monthly[1])
     rows = []
     for target in (H.PLAYS_TARGET, H.SKIPS_TARGET):
         c = counts.get(target)

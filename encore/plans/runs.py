@@ -18,7 +18,6 @@ from encore.operators.approx import heavy_songs
 from encore.operators.history import history_plays, history_skips
 from encore.operators.keyed import check_table_constraints
 from encore.plans import adhoc, backfill, history_load, ingest, playlist_sync, report, stream_counts
-from encore.plans.storage import working_copy
 from encore.session import work_path
 from encore.sources import history as HS
 from encore.sources import responses as R
@@ -159,10 +158,8 @@ def run_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    plays_path = working_copy(spark, data_dir, "plays")
-    skips_path = working_copy(spark, data_dir, "past_skips")
-    return history_load.load_history(spark, t.history_raw, plays_path, skips_path,
-                                     work_path(spark, "history-staging"))
+    return history_load.load_history(spark, t.history_raw, work_path(spark, "plays-added"), work_path(spark, "skips-added"),
+                                     plays_base=t.path("plays"), skips_base=t.path("past_skips"))
 
 
 def run_check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,9 +219,8 @@ def run_new_primary_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ingest_recent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    plays_path = working_copy(spark, data_dir, "plays")
-    return ingest.ingest_recent(spark, t.api_responses, plays_path, work_path(spark, "recent-staging"),
-                                work_path(spark, "recent-quarantine"))
+    return ingest.ingest_recent(spark, t.api_responses, work_path(spark, "plays-added"), work_path(spark, "recent-staging"),
+                                work_path(spark, "recent-quarantine"), plays_base=t.path("plays"))
 
 
 def run_backfill_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,10 +280,9 @@ def run_stream_count_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_collect_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    counts_path = working_copy(spark, data_dir, "stream_counts")
     return stream_counts.collect_stream_counts(
-        spark, t.plays, t.playlist_tracks, t.api_responses, counts_path,
-        work_path(spark, "stream-counts-staging"), now=_now(),
+        spark, t.plays, t.playlist_tracks, t.api_responses, work_path(spark, "stream-counts-added"),
+        work_path(spark, "stream-counts-staging"), now=_now(), counts_base=t.path("stream_counts"),
     )
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore import schemas
@@ -10,6 +13,30 @@ from encore.session import work_path
 from encore.sources.tables import read_table, scan_table
 
 
+def stored_table(spark: SparkSession, path: str, schema, base: str | None = None) -> DataFrame:
+    """The rows of a stored table that grows at ``path``.
+
+    With ``base``, the table also has the rows of that location, which jobs only read:
+    they add to ``path`` alone, so a large table need not be copied before it grows.
+    """
+    own = scan_table(spark, path, schema)
+    if base is None:
+        return own
+    names = schema.fieldNames()
+    return scan_table(spark, base, schema).select(*names).unionByName(own.select(*names))
+
+
+@contextmanager
+def staging(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh location for an intermediate result, removed when the block ends."""
+    path = work_path(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_new(df: DataFrame, path: str) -> str:
     """Write a table to a new location (never over a path the plan may read)."""
     df.write.mode("errorifexists").parquet(path)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.operators import popularity as P
-from encore.plans.storage import append, read_back, write_new
+from encore.plans.storage import append, read_back, stored_table, write_new
 from encore.sources import responses as R
-from encore.sources.tables import scan_table
 
 
 def lookups_for(unfetched: DataFrame, responses: DataFrame) -> DataFrame:
@@ -19,14 +18,16 @@ def lookups_for(unfetched: DataFrame, responses: DataFrame) -> DataFrame:
 
 def collect_stream_counts(spark: SparkSession, plays: DataFrame, playlist_tracks: DataFrame,
                           responses: DataFrame, counts_path: str, staging_path: str,
-                          now: Column | None = None, excluded_size: int = 100) -> DataFrame:
+                          now: Column | None = None, excluded_size: int = 100,
+                          counts_base: str | None = None) -> DataFrame:
     """Append rows for unfetched candidates to stream_counts; returns the appended rows.
 
     A stored track id is never looked up again, even when its count was NULL; a
-    track without a usable song uuid gets no row and is retried on a later run.
+    track without a usable song uuid gets no row and is retried on a later run. Rows
+    under ``counts_base``, which is only read, count as stored too.
     """
     now = F.current_timestamp() if now is None else now
-    stored = scan_table(spark, counts_path, schemas.STREAM_COUNTS)
+    stored = stored_table(spark, counts_path, schemas.STREAM_COUNTS, counts_base)
     unfetched = P.unfetched_tracks(P.stream_candidates(plays, playlist_tracks, excluded_size), stored)
     rows = P.stream_count_rows(unfetched, lookups_for(unfetched, responses), now)
     write_new(rows, staging_path)

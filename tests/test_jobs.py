@@ -1,5 +1,6 @@
 """Writing jobs: reruns change nothing, failures write nothing, streams equal batches."""
 
+import glob
 import os
 
 import pytest
@@ -10,7 +11,8 @@ from encore.operators.history import history_plays
 from encore.operators.keyed import ConstraintViolation
 from encore.plans import history_load, ingest, playlist_sync, stream_counts
 from encore.plans.storage import read_back
-from encore.sources.tables import read_table
+from encore.session import checkpoint_dir
+from encore.sources.tables import Tables, read_table
 from encore.streaming import aggregates as AG
 from encore.streaming import ingest as SI
 from encore.streaming.common import landed_files
@@ -27,8 +29,8 @@ def test_second_history_load_inserts_nothing(spark, sf_dir, scratch):
     rawdf = read_table(spark, sf_dir, "history_raw")
     p = copy(spark, sf_dir, "plays", f"{scratch}/plays")
     s = copy(spark, sf_dir, "past_skips", f"{scratch}/skips")
-    first = {r.target: r for r in history_load.load_history(spark, rawdf, p, s, f"{scratch}/st1").collect()}
-    second = {r.target: r for r in history_load.load_history(spark, rawdf, p, s, f"{scratch}/st2").collect()}
+    first = {r.target: r for r in history_load.load_history(spark, rawdf, p, s).collect()}
+    second = {r.target: r for r in history_load.load_history(spark, rawdf, p, s).collect()}
     assert first["plays"].inserted > 0
     assert second["plays"].inserted == 0 and second["past_skips"].inserted == 0
     assert second["plays"].deduped == first["plays"].deduped
@@ -36,10 +38,29 @@ def test_second_history_load_inserts_nothing(spark, sf_dir, scratch):
     assert stored.groupBy(*schemas.EVENT_KEY).count().where("count > 1").count() == 0
 
 
+def test_jobs_write_only_new_rows_beside_a_table_they_read(spark, sf_dir, scratch):
+    t = Tables(spark, sf_dir)
+    stored, bases = t.plays.count(), {"plays_base": t.path("plays"), "skips_base": t.path("past_skips")}
+    first = history_load.load_history(spark, t.history_raw, f"{scratch}/p", f"{scratch}/s", **bases).collect()
+    assert {r.target: r.inserted for r in first} == {
+        "plays": spark.read.parquet(f"{scratch}/p").count(), "past_skips": spark.read.parquet(f"{scratch}/s").count()}
+    again = history_load.load_history(spark, t.history_raw, f"{scratch}/p", f"{scratch}/s", **bases).collect()
+    assert [r.inserted for r in again] == [0, 0]
+    run = lambda k: ingest.ingest_recent(spark, t.api_responses, f"{scratch}/recent", f"{scratch}/st{k}", f"{scratch}/q{k}", t.path("plays")).count()
+    assert run(1) == spark.read.parquet(f"{scratch}/recent").count() > 0
+    assert run(2) == 0
+    count = lambda k: stream_counts.collect_stream_counts(
+        spark, t.plays, t.playlist_tracks, t.api_responses, f"{scratch}/c", f"{scratch}/cs{k}", counts_base=t.path("stream_counts")).count()
+    assert count(1) == spark.read.parquet(f"{scratch}/c").count() > 0
+    assert count(2) == 0
+    assert t.plays.count() == stored
+    assert not glob.glob(f"{checkpoint_dir(spark).removeprefix('file:')}/encore-work/history-staging-*")
+
+
 def test_history_load_fails_without_writing_on_bad_instant(spark, scratch):
     bad = raw(spark, [{"ts": "2024-01-01T10:00:00Z"}, {"ts": "garbage"}])
     with pytest.raises(Exception):
-        history_load.load_history(spark, bad, f"{scratch}/p", f"{scratch}/s", f"{scratch}/st")
+        history_load.load_history(spark, bad, f"{scratch}/p", f"{scratch}/s")
     assert not os.path.exists(f"{scratch}/p")
 
 
@@ -201,8 +222,8 @@ def test_history_load_into_month_folders_equals_flat(spark, sf_dir, scratch):
     rawdf = read_table(spark, sf_dir, "history_raw")
     flat = (copy(spark, sf_dir, "plays", f"{scratch}/p"), copy(spark, sf_dir, "past_skips", f"{scratch}/s"))
     monthly = (working_copy(spark, sf_dir, "plays", monthly=True), working_copy(spark, sf_dir, "past_skips", monthly=True))
-    a = history_load.load_history(spark, rawdf, *flat, f"{scratch}/st1").collect()
-    b = history_load.load_history(spark, rawdf, *monthly, f"{scratch}/st2").collect()
+    a = history_load.load_history(spark, rawdf, *flat).collect()
+    b = history_load.load_history(spark, rawdf, *monthly).collect()
     assert sorted(a) == sorted(b)
     months = [n for n in os.listdir(monthly[0].removeprefix("file:")) if n.startswith("played_month=")]
     assert len(months) > 12
@@ -210,7 +231,7 @@ def test_history_load_into_month_folders_equals_flat(spark, sf_dir, scratch):
     p_month = read_back(spark, monthly[0], schemas.PLAYS)
     assert p_month.columns == p_flat.columns
     assert p_flat.exceptAll(p_month).count() == 0 and p_month.exceptAll(p_flat).count() == 0
-    again = history_load.load_history(spark, rawdf, *monthly, f"{scratch}/st3").collect()
+    again = history_load.load_history(spark, rawdf, *monthly).collect()
     assert {r.target: r.inserted for r in again} == {"plays": 0, "past_skips": 0}
 
 
