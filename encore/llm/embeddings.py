@@ -1,11 +1,12 @@
 """Near-duplicate vectors by cosine, compared in blocks within spherical k-means cells.
 
-Centroids are fitted on a bounded sample; every vector has the cell of its nearest
-centroid as home. A vector also visits each other cell that could hold a partner: the
-plane halfway between two centroids separates their cells, so a partner across it is at
-least as far away as the plane. Cells are cut into blocks of bounded size, and each
-visitor is multiplied with each block of the cells it visits. So every link is found,
-whatever the centroids are. Blocks report counts and stars, not pairs.
+Equal vectors of a label are compared as one, with a count. Centroids are fitted on a
+bounded sample; every vector has the cell of its nearest centroid as home. A vector also
+visits each other cell that could hold a partner: the plane halfway between two centroids
+separates their cells, so a partner across it is at least as far away as the plane. So
+every link is found, whatever the centroids are. Cells are cut into blocks of bounded
+size, and a task compares two blocks: of each, the vectors that visit the other one's
+cell. Tasks report counts and stars, not pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.common import staged
@@ -52,7 +53,8 @@ def _visits(unit: np.ndarray, centroids: np.ndarray, least_cosine: float) -> tup
     home = np.argmax(near, axis=1)
     apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)[home]
     reach = math.sqrt(1 - least_cosine**2) + 1e-9  # sine of the largest angle between partners
-    visits = near[np.arange(len(unit)), home][:, None] - near <= reach * apart
+    # The small allowance covers rounding where two centroids coincide.
+    visits = near[np.arange(len(unit)), home][:, None] - near <= reach * apart + 1e-12
     visits[np.arange(len(unit)), home] = True
     return home, visits
 
@@ -70,64 +72,84 @@ def link(vectors: DataFrame, least_cosine: float, vec_id: str = "vec_id", embedd
     sound = (F.col("label").isNotNull() & (F.size(values) > 0)
              & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists(values, lambda x: x != 0))
-    rows = staged(vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).cast("string").alias("label"),
-                                 F.col(embedding).cast("array<double>").alias("v"), F.monotonically_increasing_id().alias("row"))
-                  .withColumn("sound", F.coalesce(sound, F.lit(False))), "vectors")
     # Vectors of another length can't be partners, so the length is part of the label.
-    usable = rows.where("sound").select("row", "v", F.concat_ws(":", F.size("v"), "label").alias("label"))
-    spaces = [(r[0], r[1]) for r in usable.groupBy(F.size("v")).agg(F.max(F.lit(1))).collect()]
+    rows = staged(vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).cast("string").alias("label"),
+                                 F.col(embedding).cast("array<double>").alias("v"))
+                  .withColumn("label", F.when(sound, F.concat_ws(":", F.size("v"), "label"))), "vectors")
+    points = staged(rows.where("label IS NOT NULL").groupBy("label", "v").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
+                    .withColumn("row", F.monotonically_increasing_id()), "distinct-vectors")
     found = None
-    for size, _ in spaces:
-        one = _links_in(usable.where(F.size("v") == size), least_cosine)
+    for size, in points.select(F.size("v")).distinct().collect():
+        one = _links_in(points.where(F.size("v") == size), least_cosine)
         found = one if found is None else found.unionByName(one)
     if found is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
     found = staged(found, "vector-links")
-    counts = found.groupBy("row").agg(F.sum("n").alias("n_links"))
+    counts = found.groupBy("row").agg(F.sum("n").alias("n"))
     groups = connected(found.select(F.col("row").alias("a"), F.col("lowest").alias("b"))).withColumnsRenamed({"node": "row"})
-    ids = rows.select("row", "vec_id").join(counts, "row", "left").join(groups, "row", "left").withColumn(
-        "component", F.coalesce("component", "row"))
-    ids = staged(ids, "vector-components")
-    first = staged(ids.groupBy("component").agg(F.min("vec_id").alias("component_id")), "component-firsts")
-    return ids.join(first, "component").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id",
-        F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
-
-
-def _links_in(usable: DataFrame, least_cosine: float) -> DataFrame:
-    """(row, n, lowest) for vectors of one length: partners found in a block, and the lowest row linked there."""
-    most = usable.groupBy("label").count().agg(F.max("count")).first()[0]
-    sample = usable.select("v").orderBy(F.xxhash64("row")).limit(SAMPLE).toArrow().column("v")
+    linked = staged(points.select("row", "copies", "first").join(counts, "row", "left").join(groups, "row", "left").select(
+        "row", "first", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "row").alias("component")), "vector-components")
+    first = staged(linked.groupBy("component").agg(F.min("first").alias("component_id")), "component-firsts")
+    told = staged(points.select("row", "label", "v").join(linked.join(first, "component"), "row")
+                  .select("label", "v", "n_links", "component_id"), "linked-vectors")
+    return rows.join(told, ["label", "v"], "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+    ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def _links_in(points: DataFrame, least_cosine: float) -> DataFrame:
+    """(row, n, lowest) for distinct vectors of one length: partners found in a task, and the lowest row linked there."""
+
+    def compare(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        row, copies, unit = group.column("row").to_numpy(), group.column("copies").to_numpy(), _matrix(group.column("v"))
+        lower = group.column("lower").to_numpy()
+        one = np.flatnonzero(lower)
+        other = one if key[1] == key[2] else np.flatnonzero(~lower)
+        a, b = np.nonzero(unit[one] @ unit[other].T >= least_cosine)
+        a, b = one[a], other[b]
+        if key[1] == key[2]:
+            a, b = a[a < b], b[a < b]
+        n = np.bincount(a, copies[b], len(row)) + np.bincount(b, copies[a], len(row))
+        low = lowest_linked(len(row), a, b)
+        told = n > 0
+        return pa.table({"row": row[told], "n": n[told].astype(np.int64), "lowest": row[low[told]]})
+
+    return paired_blocks(points, least_cosine).groupBy("label", "low", "high").applyInArrow(compare, "row long, n long, lowest long")
+
+
+def paired_blocks(points: DataFrame, least_cosine: float) -> DataFrame:
+    """``points`` of one length once for each pair of blocks (low, high) in which they may have a partner.
+
+    ``lower`` tells which of the two blocks a vector is from. A pair has at most about
+    twice ``PER_BLOCK`` vectors, however many a label, a cell or its visitors have.
+    """
+    sizes = staged(points.groupBy("label").agg(F.count("*").alias("n")), "label-sizes")
+    most = sizes.agg(F.max("n")).first()[0]
+    sample = points.select("v").orderBy(F.xxhash64("row")).limit(SAMPLE).toArrow().column("v")
     unit = _matrix(sample)
     centroids = spherical_kmeans(unit, max(1, min(len(unit) // 8, -(-most // PER_CELL))))
+    per_cell = PER_CELL
 
     def home_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             home, visits = _visits(_matrix(b.column("v")), centroids, least_cosine)
-            cells = [np.flatnonzero(v) for v in visits]
-            yield pa.record_batch([b.column("row"), b.column("v"), b.column("label"), pa.array(home, pa.int32()),
-                                   pa.array(cells, pa.list_(pa.int32()))], names=["row", "v", "label", "home", "cells"])
-
-    placed = staged(usable.mapInArrow(home_cells, "row long, v array<double>, label string, home int, cells array<int>"), "vector-cells")
-    blocks = staged(placed.groupBy("label", F.col("home").alias("cell")).agg(
-        F.ceil(F.count("*") / PER_BLOCK).cast("int").alias("blocks")), "cell-blocks")
-    visits = placed.select("row", "v", "label", "home", F.explode("cells").alias("cell")).join(blocks, ["label", "cell"])
-    dealt = visits.withColumn("own", F.when(F.col("home") == F.col("cell"), F.pmod(F.xxhash64("row"), "blocks").cast("int"))) \
-        .select("row", "v", "label", "cell", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")) \
-        .withColumn("base", F.coalesce(F.col("own") == F.col("block"), F.lit(False))).drop("own")
-
-    def compare(group: pa.Table) -> pa.Table:
-        row, unit = group.column("row").to_numpy(), _matrix(group.column("v"))
-        base = np.flatnonzero(group.column("base").to_numpy())
-        n, low = np.zeros(len(row), np.int64), np.arange(len(row))
-        for start in range(0, len(row), PER_BLOCK):
-            a, b = np.nonzero(unit[start: start + PER_BLOCK] @ unit[base].T >= least_cosine)
-            a, b = a + start, base[b]
-            a, b = a[a != b], b[a != b]
-            n += np.bincount(a, minlength=len(row))
-            low = lowest_linked(len(row), np.concatenate([a, np.arange(len(row))]), np.concatenate([b, low]))
-        told = (n > 0) | (low != np.arange(len(row)))
-        return pa.table({"row": row[told], "n": n[told], "lowest": row[low[told]]})
-
-    return dealt.groupBy("label", "cell", "block").applyInArrow(compare, "row long, n long, lowest long")
+            # A label with few vectors needs few cells, so several count as one.
+            cells = np.minimum(-(-b.column("n").to_numpy() // per_cell), len(centroids))
+            visited = [np.unique(np.flatnonzero(v) % k) for v, k in zip(visits, cells)]
+            yield pa.record_batch([b.column("row"), b.column("v"), b.column("copies"), b.column("label"), pa.array(home % cells, pa.int32()),
+                                   pa.array(visited, pa.list_(pa.int32()))], names=["row", "v", "copies", "label", "cell", "cells"])
+
+    placed = staged(points.join(sizes, "label").select("row", "v", "copies", "label", "n").mapInArrow(
+        home_cells, "row long, v array<double>, copies long, label string, cell int, cells array<int>"), "vector-cells")
+    blocks = staged(placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / PER_BLOCK).cast("int").alias("blocks")), "cell-blocks")
+
+    def number(block: Column) -> Column:
+        return F.shiftleft(F.col("cell").cast("long"), 32) + block
+
+    homes = placed.join(blocks, ["label", "cell"]).withColumn("own", number(F.pmod(F.xxhash64("row"), "blocks"))).drop("cell", "blocks")
+    return homes.withColumn("cell", F.explode("cells")).join(blocks, ["label", "cell"]) \
+        .withColumn("met", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), number))) \
+        .select("row", "v", "copies", "label", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"),
+                (F.col("own") <= F.col("met")).alias("lower"))

@@ -206,6 +206,24 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, *_ in odd)
 
 
+def test_no_task_compares_more_than_two_blocks_of_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "PER_CELL", 100)
+    monkeypatch.setattr(embeddings, "PER_BLOCK", 50)
+    near = np.random.default_rng(4).normal(scale=0.01, size=(600, 8)) + 1
+    points = spark.createDataFrame([(i, x.tolist(), 1, "8:a") for i, x in enumerate(near)], "row long, v array<double>, copies long, label string")
+    tasks = embeddings.paired_blocks(points, 0.93).groupBy("label", "low", "high").count()
+    assert tasks.agg(F.max("count")).first()[0] < 3 * 50
+
+
+def test_equal_vectors_are_compared_once(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(embeddings, "paired_blocks", lambda points, c, f=embeddings.paired_blocks: compared.append(points.count()) or f(points, c))
+    rows = [(i, [1.0, 2.0], "a") for i in range(500)] + [(500, [1.0, 2.1], "a"), (501, [-1.0, 2.0], "a"), (502, [1.0, 2.0], "b")]
+    got = {r.vec_id: r[1:] for r in embeddings.link(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"), 0.93).collect()}
+    assert compared == [4]
+    assert got == {i: (500, 0, i == 0) for i in range(501)} | {501: (0, 501, True), 502: (0, 502, True)}
+
+
 # Languages
 
 def test_language_is_right_on_texts_kept_out_of_training(spark):
