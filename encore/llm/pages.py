@@ -33,7 +33,7 @@ _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Tags that hold others and take part in a container's path.
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table figure blockquote details dialog menu".split())
-#: Containers that never hold main text, by tag, and by a word of their class, id or role.
+#: Containers that never hold main text, by tag, and by a name in their class, id or role.
 SIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
 SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo menu nav navbar navigation breadcrumb breadcrumbs header footer sidebar aside widget "
@@ -42,17 +42,36 @@ SIDE_WORDS = frozenset(
 MAIN_WORDS = frozenset("article articlebody main content post entry story".split())
 
 
+#: Words that only tell a container's place or shape: site-footer is a footer, but has-sidebar is no sidebar.
+PLAIN_WORDS = frozenset(
+    "site page global top bottom left right primary secondary mobile desktop list item items box bar area block body section group row col column "
+    "slot unit text title link links icons button buttons wrap wrapper container inner outer".split())
+
+
 def _container(tag: str, attributes: str) -> str:
-    """A container's name in streams and paths: its tag and the words of its class, id and role."""
-    words = {w for m in _NAMES.finditer(attributes) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return ".".join([tag, *sorted(words & (SIDE_WORDS | MAIN_WORDS))])
+    """A container's name in streams and paths: its tag and the words that mark it as main or else as side matter.
+
+    A name in its class, id or role marks side matter if it has a side word and otherwise only
+    plain or main ones. Every other name with a main word marks main text, and that goes first.
+    """
+    main, side = set(), set()
+    for name in {n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}:
+        words = set(re.findall(r"[a-z]{2,}", name))
+        aside = words & SIDE_WORDS
+        if not aside or not words <= SIDE_WORDS | MAIN_WORDS | PLAIN_WORDS:
+            main |= words & MAIN_WORDS
+        elif aside != {"header"} or words.isdisjoint(MAIN_WORDS):  # an entry-header carries the article's title
+            side |= aside
+    return ".".join([tag, *sorted(main or (side if tag not in ("article", "main") else ()))])
 
 
 def _is_side(container: str, path: tuple[str, ...]) -> bool:
     tag, *words = container.split(".")
-    if tag == "header":  # a header within the article carries its title
-        return not any(_is_main(c) for c in path)
-    return tag in SIDE_TAGS or (tag not in ("html", "body") and not SIDE_WORDS.isdisjoint(words))
+    if tag in SIDE_TAGS:
+        return True
+    if tag == "header" or words == ["header"]:  # a header within the article carries its title
+        return tag not in ("html", "body") and not any(_is_main(c) for c in path)
+    return tag not in ("html", "body") and not SIDE_WORDS.isdisjoint(words)
 
 
 def _is_main(container: str) -> bool:

@@ -286,6 +286,14 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert got == {i: f"A & B\nOne two three\ntext {i}" for i in range(6)} | {7: "", 8: "", 9: "bare <p>"}
 
 
+@pytest.mark.parametrize("opening", [
+    '<main class="has-sidebar">', '<div id="content" class="with-sidebar">', '<article class="post category-search">', '<article class="widget">',
+    '<div class="has-sidebar"><article>', '<article><div class="entry-header">', '<article><div class="header">', '<div class="content-with-sidebar">'])
+def test_an_article_is_no_side_matter_for_a_word_in_its_names(opening):
+    page = f'<body><div class="site-footer">f</div><div class="main-nav">n</div>{opening}<h1>Title</h1><div class="comment-list">c</div><div class="ad-300x250">a</div>'
+    assert pages.main_text(page, pages.main_container(pages.stream(page))) == "Title"
+
+
 def test_wrappers_fold_repeats_and_mark_optional_parts():
     assert pages.folded(["a", "b", "b", "b", "c", "d", "c", "d"]) == ["a", "(b)+", "(c d)+"]
     assert pages.align(["a", "(b)+", "c"], ["a", "b", "x", "c"]) == ["a", "(b)+", "(x)?", "c"]
