@@ -23,7 +23,7 @@ from encore.llm.common import fresh, staged
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|textarea|select|iframe|object|title|button)\b(?:[^>\"']++|\"[^\"<]*\"|'[^'<]*'|[\"'])*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|select|iframe|title)\b(?:[^>\"']++|\"[^\"<]*\"|'[^'<]*'|[\"'])*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>\"']++|\"[^\"<]*\"|'[^'<]*'|[\"'])*+)>"
     r"|<[!?][^>]*+>"
     r"|(?P<text>[^<]++|<)", re.S | re.I)
@@ -31,6 +31,8 @@ _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*
 
 #: Tags inside a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Tags whose content is no text of the page. One that is never closed has no content.
+HIDDEN = frozenset("svg object button".split())
 #: Tags that hold others and take part in a container's path.
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table figure blockquote details dialog menu".split())
 #: Containers that never hold main text, by tag, and by a name in their class, id or role.
@@ -79,6 +81,28 @@ def _is_main(container: str) -> bool:
     return tag in ("article", "main") or (tag not in ("html", "body") and not MAIN_WORDS.isdisjoint(words))
 
 
+def _visible(page: str) -> Iterator[re.Match[str]]:
+    """The page's tokens without hidden elements."""
+    tokens = list(_TOKEN.finditer(page))
+    opened: dict[str, list[int]] = {tag: [] for tag in HIDDEN}
+    ends: dict[int, int] = {}
+    for i, m in enumerate(tokens):
+        tag = (m["tag"] or "").lower()
+        if tag in HIDDEN:
+            if not m["close"]:
+                if tag != "svg" or not m["attributes"].endswith("/"):  # only an svg can close itself
+                    opened[tag].append(i)
+            elif opened[tag]:
+                ends[opened[tag].pop()] = i
+    i = 0
+    while i < len(tokens):
+        if i in ends:
+            i = ends[i]
+        elif (tokens[i]["tag"] or "").lower() not in HIDDEN:
+            yield tokens[i]
+        i += 1
+
+
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, str]]:
     """(path of containers, block tag, text) for every block of text in page order."""
     path: list[str] = []
@@ -90,7 +114,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, str]]:
         if text:
             yield tuple(path), block, text
 
-    for m in _TOKEN.finditer(page):
+    for m in _visible(page):
         if m["text"]:
             parts.append(m["text"])
         elif m["tag"]:

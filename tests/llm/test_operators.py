@@ -294,6 +294,14 @@ def test_an_article_is_no_side_matter_for_a_word_in_its_names(opening):
     assert pages.main_text(page, pages.main_container(pages.stream(page))) == "Title"
 
 
+@pytest.mark.parametrize("hidden", [
+    '<svg class="i"/>', '<svg class="i"/><svg><text>x</text></svg>', "<svg>", "<button>", '<object data="x">', "<button>x</button>", "<svg><svg>x</svg>x</svg>"])
+def test_icons_and_buttons_hide_their_own_content_only(hidden):
+    for after in ("", "<svg>x</svg><button>x</button><object>x</object>"):
+        page = f"<article><p>One {hidden}two</p><p>three</p>{after}<p>four</p></article>"
+        assert pages.main_text(page, None) == "One two\nthree\nfour"
+
+
 def test_wrappers_fold_repeats_and_mark_optional_parts():
     assert pages.folded(["a", "b", "b", "b", "c", "d", "c", "d"]) == ["a", "(b)+", "(c d)+"]
     assert pages.align(["a", "(b)+", "c"], ["a", "b", "x", "c"]) == ["a", "(b)+", "(x)?", "c"]
