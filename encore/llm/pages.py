@@ -6,14 +6,17 @@ of a host are then aligned one after another: what only some pages have becomes
 what repeats becomes a repeated group, and texts become slots. The result is a regular
 expression without alternatives, the host's wrapper. The wrapper shows which container
 holds the pages' articles; slots of menus, notices, comments and the like don't count.
+Where no container is marked as the main one, all other slots are main text, except those
+with the same text on many pages of the host.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,6 +45,8 @@ SIDE_WORDS = frozenset(
     "cookie cookies consent notice notices alert popup modal newsletter subscribe signup login comment comments reply replies disqus respond share sharing social "
     "related recommended pagination pager copyright legal search form contentinfo complementary".split())
 MAIN_WORDS = frozenset("article articlebody main content post entry story".split())
+#: Different pages of a host that must share a text before it can count as a repeated one.
+MANY = 3
 
 
 #: Words that only tell a container's place or shape: site-footer is a footer, but has-sidebar is no sidebar.
@@ -179,25 +184,38 @@ def align(wrapper: list[str], other: list[str]) -> list[str]:
 
 
 def main_container(wrapper: Iterable[str]) -> str:
-    """The path of the container that holds the articles: the outermost main one, else the one with most slots."""
+    """The path of the outermost main container, which holds the articles; empty if no container is marked as main."""
     paths = [tuple(slot.split("/")[:-1]) for token in wrapper for slot in re.sub(r"[()+?]", "", token).split(" ") if slot]
-    open_paths = [p for p in paths if not any(_is_side(c, p[:i]) for i, c in enumerate(p))]
-    for p in open_paths:
-        for i, c in enumerate(p):
-            if _is_main(c):
-                return "/".join(p[: i + 1])
-    return "/".join(max(open_paths, key=open_paths.count)) if open_paths else ""
+    for p in paths:
+        if not any(_is_side(c, p[:i]) for i, c in enumerate(p)):
+            for i, c in enumerate(p):
+                if _is_main(c):
+                    return "/".join(p[: i + 1])
+    return ""
 
 
-def main_text(page: str, container: str | None) -> str:
-    """The main text of a page: the blocks within the host's container, or the page's own if it lacks that."""
-    found = [(path, text) for path, _, text in blocks(page) if not any(_is_side(c, path[:i]) for i, c in enumerate(path))]
-    root = tuple(container.split("/")) if container else ()
-    own = [text for path, text in found if path[: len(root)] == root]
-    if not own:
-        inner = [text for path, text in found if any(_is_main(c) for c in path)]
-        own = inner or [text for _, text in found]
-    return "\n".join(own)
+def _open_blocks(page: str) -> list[tuple[tuple[str, ...], str, str]]:
+    """The page's blocks outside side matter."""
+    return [b for b in blocks(page) if not any(_is_side(c, b[0][:i]) for i, c in enumerate(b[0]))]
+
+
+def _filled(path: tuple[str, ...], block: str, text: str) -> int:
+    """A 64-bit hash of a slot and its text."""
+    return int.from_bytes(blake2b("\n".join([*path, block, text]).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def main_text(page: str, container: str | None, repeated: Collection[int] = ()) -> str:
+    """The main text of a page: the blocks within the host's container, or the page's own if it lacks that.
+
+    Without a container it is all blocks but the ``repeated`` ones, or all if no other is left.
+    """
+    found = _open_blocks(page)
+    if container:
+        root = tuple(container.split("/"))
+        own = [text for path, _, text in found if path[: len(root)] == root] or [text for path, _, text in found if any(_is_main(c) for c in path)]
+    else:
+        own = [b[2] for b in found if _filled(*b) not in repeated] if repeated else []
+    return "\n".join(own or [text for _, _, text in found])
 
 
 def wrappers(pages: DataFrame, host: Column, page: str = "html") -> DataFrame:
@@ -231,6 +249,23 @@ def wrappers(pages: DataFrame, host: Column, page: str = "html") -> DataFrame:
     return partial.distinct().groupBy("host").applyInArrow(across, "host string, wrapper string")
 
 
+def repeated_slots(pages: DataFrame, host: str, page: str = "html") -> DataFrame:
+    """(host, repeated): hashes of the slots with the same text on at least ``MANY`` and half of the host's different pages.
+
+    At most twice as many as a page has on average, so the list of a host stays short.
+    """
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sorted({_filled(*b) for b in _open_blocks(text or "")}) for text in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=[host, "slots"])
+
+    different = staged(pages.select(host, page).mapInArrow(slots, f"`{host}` string, slots array<long>").distinct(), "page-slots")
+    n_pages = staged(different.groupBy(host).agg(F.count("*").alias("pages")), "host-pages")
+    often = different.select(host, F.explode("slots").alias("slot")).groupBy(host, "slot").agg(F.count("*").alias("n")).where(F.col("n") >= MANY)
+    return often.join(n_pages, host).where("2 * n >= pages").groupBy(host).agg(F.collect_list("slot").alias("repeated"))
+
+
 def extract(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """``pages`` with the column ``text``, the main text; empty for NULL pages and pages without one.
 
@@ -238,7 +273,7 @@ def extract(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame
     Repeated pages give equal rows, and an empty table an empty result. A column named
     text is replaced.
     """
-    key, root = fresh(pages, "host", "root")
+    key, root, repeated = fresh(pages, "host", "root", "repeated")
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit(""))
 
     @F.arrow_udf("string")
@@ -246,9 +281,15 @@ def extract(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame
         return pa.array([main_container(w.split("\n")) for w in found.to_pylist()], pa.string())
 
     @F.arrow_udf("string")
-    def text_of(texts: pa.Array, roots: pa.Array) -> pa.Array:
-        return pa.array([main_text(t or "", r) for t, r in zip(texts.to_pylist(), roots.to_pylist())], pa.string())
+    def text_of(texts: pa.Array, roots: pa.Array, often: pa.Array) -> pa.Array:
+        return pa.array([main_text(t or "", r, frozenset(o or ())) for t, r, o in zip(texts.to_pylist(), roots.to_pylist(), often.to_pylist())], pa.string())
 
     # Stored, so that the planner knows the size of this side before it picks the join.
     roots = staged(wrappers(pages, host, page).select(F.col("host").alias(key), container_of("wrapper").alias(root)), "wrappers")
-    return pages.withColumn(key, host).join(roots, key, "left").withColumn("text", text_of(page, root)).drop(key, root)
+    unmarked = roots.where(F.col(root) == "").select(key)
+    shared = F.lit(None).cast("array<long>")
+    if not unmarked.isEmpty():
+        often = repeated_slots(pages.withColumn(key, host).join(unmarked, key, "left_semi"), key, page)
+        roots = staged(roots.join(often.withColumnRenamed("repeated", repeated), key, "left"), "repeated-slots")
+        shared = F.col(repeated)
+    return pages.withColumn(key, host).join(roots, key, "left").withColumn("text", text_of(page, root, shared)).drop(key, root, repeated)

@@ -302,6 +302,15 @@ def test_icons_and_buttons_hide_their_own_content_only(hidden):
         assert pages.main_text(page, None) == "One two\nthree\nfour"
 
 
+def test_pages_without_a_marked_article_keep_all_that_differs(spark):
+    page = "<body><div>Our site</div><div><h2>Title {0}</h2><p>text {0}</p><p>more {0}</p></div><blockquote>quote {0}</blockquote></body>"
+    rows = [(i, "http://plain/a", page.format(i)) for i in range(5)] + [(5, "http://plain/a", page.format(0))]
+    rows += [(6 + i, "http://copies/a", page.format("x")) for i in range(4)]
+    got = {r.page_id: r.text for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = "Title {0}\ntext {0}\nmore {0}\nquote {0}"
+    assert got == {i: text.format(i % 5) for i in range(6)} | {6 + i: "Our site\n" + text.format("x") for i in range(4)}
+
+
 def test_wrappers_fold_repeats_and_mark_optional_parts():
     assert pages.folded(["a", "b", "b", "b", "c", "d", "c", "d"]) == ["a", "(b)+", "(c d)+"]
     assert pages.align(["a", "(b)+", "c"], ["a", "b", "x", "c"]) == ["a", "(b)+", "(x)?", "c"]
