@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.common import fresh, staged, words
@@ -86,17 +86,17 @@ def host_rates(failures: DataFrame, host: str, failed: str) -> DataFrame:
     rates differ beyond chance (moments of the beta-binomial): hosts that all look
     alike are pulled together, hosts that truly differ keep their own rate.
     """
-    per_host = failures.groupBy(host).agg(F.count("*").alias("n"), F.sum(F.col(failed).cast("double")).alias("bad"))
-    corpus = Window.partitionBy()
-    n, bad = F.col("n"), F.col("bad")
-    mean = F.sum(bad).over(corpus) / F.sum(n).over(corpus)
-    spread = F.sum(n * F.pow(bad / n - F.col("mean"), 2)).over(corpus) / F.sum(n).over(corpus)
-    chance = F.col("mean") * (1 - F.col("mean"))
+    per_host = staged(failures.groupBy(host).agg(F.count("*").alias("n"), F.sum(F.col(failed).cast("double")).alias("bad")), "host-failures")
+    n, bad, mean = F.col("n"), F.col("bad"), F.col("mean")
+    corpus = per_host.agg(F.sum(n).alias("total"), F.count("*").alias("hosts"), (F.sum(bad) / F.sum(n)).alias("mean"))
+    compared = per_host.crossJoin(F.broadcast(corpus))
+    spread = compared.agg((F.sum(n * F.pow(bad / n - mean, 2)) / F.sum(n)).alias("spread"))
+    chance = mean * (1 - mean)
     # Between-host variance left after the binomial noise; none left means a very strong prior.
-    between = F.greatest(F.col("spread") - chance * F.count("*").over(corpus) / F.sum(n).over(corpus), chance * 1e-4)
+    between = F.greatest(F.col("spread") - chance * F.col("hosts") / F.col("total"), chance * 1e-4)
     strength = F.when(chance > 0, F.greatest(chance / between - 1, F.lit(1.0))).otherwise(F.lit(1.0))
-    return (per_host.withColumn("mean", mean).withColumn("spread", spread).withColumn("strength", strength)
-            .select(host, ((bad + F.col("mean") * F.col("strength")) / (n + F.col("strength"))).alias("rate")))
+    return (compared.crossJoin(F.broadcast(spread)).withColumn("strength", strength)
+            .select(host, ((bad + mean * F.col("strength")) / (n + F.col("strength"))).alias("rate")))
 
 
 def judge(measured: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:

@@ -94,6 +94,17 @@ def test_a_failed_rule_counts_by_host_and_clean_documents_stay(spark):
     assert all(kept[r[0]] for r in rows if r[1] == clean)
 
 
+def test_host_rates_are_pulled_to_the_corpus_without_one_task_for_all_hosts(spark):
+    n, bad = np.array([400, 100, 10, 50]), np.array([20, 50, 0, 5])
+    rows = [(f"h{i}", bool(k < bad[i])) for i in range(4) for k in range(n[i])]
+    rates = quality.host_rates(spark.createDataFrame(rows, "host string, failed boolean"), "host", "failed")
+    mean = bad.sum() / n.sum()
+    spread, chance = (n * (bad / n - mean) ** 2).sum() / n.sum(), mean * (1 - mean)
+    strength = max(chance / (spread - chance * 4 / n.sum()) - 1, 1)
+    assert [r.rate for r in rates.orderBy("host").collect()] == pytest.approx(list((bad + mean * strength) / (n + strength)))
+    assert "Window" not in rates._jdf.queryExecution().toString()
+
+
 # Mixing
 
 def test_mix_meets_its_targets(spark, nothing):
