@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import embeddings, language, mixing, packing, pages, pii, quality, sharding, simhash, substrings
+from encore.llm import embeddings, language, mixing, packing, pages, pii, quality, sharding, simhash, substrings, trie
 from encore.llm.common import read, staged, words
 
 
@@ -100,3 +100,27 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *[count(kind) for kind in pii.KINDS],
                         F.sha2(told(base), 256).alias("base_sha256"), told(F.col("found")).alias("spans"))
+
+
+def map_shared_openings(spark: SparkSession, folder: str, group: int = 100, most: int = 5) -> DataFrame:
+    """The trie of all conversations after each got an opening in common with others of its group.
+
+    Conversation c takes its first h turns, h being 0 to ``most`` by a hash of c, from the first
+    conversation of its ``group`` ids, and keeps its own turns after those. Turns with a NULL
+    number come first; equal numbers are ordered by role and text. Rows without a conv_id
+    belong to no conversation.
+    """
+    turns = read(spark, folder, "conversations").where("conv_id IS NOT NULL").select(
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    placed = staged(trie.numbered(turns, "conv_id", [F.col("turn").asc_nulls_first(), F.col("role"), F.col("text")]).drop("turn"), "turns")
+    shared = F.crc32(F.col("conv_id").cast("string")) % (most + 1)
+    source = F.col("conv_id") - F.col("conv_id") % group
+    conversations = staged(placed.select("conv_id").distinct(), "conversations")
+    first = placed.where(F.col("place") <= most)
+    opening = conversations.withColumns({"shared": shared, "source": source}).join(
+        first.withColumnRenamed("conv_id", "source"), "source").where("place <= shared")
+    lengths = first.where(F.col("conv_id") % group == 0).groupBy(F.col("conv_id").alias("source")).agg(F.max("place").alias("available"))
+    rest = placed.withColumns({"shared": shared, "source": source}).where("place > shared").join(lengths, "source", "left")
+    moved = F.col("place") - F.col("shared") + F.least("shared", F.coalesce("available", F.lit(0)))
+    rebuilt = opening.select("conv_id", "place", "role", "text").unionByName(rest.select("conv_id", moved.alias("place"), "role", "text"))
+    return trie.build(rebuilt, conversations)
