@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import embeddings, language, mixing, packing, pages, pii, quality, sharding, simhash, substrings, trie
+from encore.llm import embeddings, language, mixing, packing, pages, pii, quality, search, sharding, simhash, substrings, trie
 from encore.llm.common import read, staged, words
 
 
@@ -124,3 +124,8 @@ def map_shared_openings(spark: SparkSession, folder: str, group: int = 100, most
     moved = F.col("place") - F.col("shared") + F.least("shared", F.coalesce("available", F.lit(0)))
     rebuilt = opening.select("conv_id", "place", "role", "text").unionByName(rest.select("conv_id", moved.alias("place"), "role", "text"))
     return trie.build(rebuilt, conversations)
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=50)
