@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import embeddings, language, mixing, packing, pages, pii, quality, search, sharding, simhash, substrings, trie
+from encore.llm import embeddings, language, mixing, packing, pages, pii, quality, search, sharding, simhash, strings, substrings, trie
 from encore.llm.common import read, staged, words
 
 
@@ -129,3 +129,9 @@ def map_shared_openings(spark: SparkSession, folder: str, group: int = 100, most
 def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=50)
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that start earlier in the corpus."""
+    cleaned = strings.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"), window=100)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
