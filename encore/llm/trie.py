@@ -220,7 +220,8 @@ def build(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """
     rows = staged(_prefixes(turns), "prefixes")
     total, smallest = conversations.agg(F.count("*"), F.min("conv_id")).first()
-    nodes = rows.groupBy("depth", "x", "y").agg(F.min("conv_id").alias("first"), F.count("*").alias("n_convs"))
+    # Stored, so that the join below can split the conversations of an opening that very many share.
+    nodes = staged(rows.groupBy("depth", "x", "y").agg(F.min("conv_id").alias("first"), F.count("*").alias("n_convs")), "trie-nodes")
     zero = F.lit(0).cast("long")
     root = conversations.select("conv_id", zero.alias("depth"), F.lit(smallest).cast("long").alias("first"),
                                 F.lit(total).cast("long").alias("n_convs"), zero.alias("before"), zero.alias("chars"))
