@@ -8,11 +8,13 @@ drawn, so there is no padding and no sequence holds parts of two documents.
 
 from __future__ import annotations
 
+import json
 import os
 import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import attrgetter
 
 import pyarrow as pa
 import regex
@@ -20,19 +22,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Words and letter runs whose ids a worker remembers before it starts afresh. Runs cost most to encode.
-WORDS, LETTER_RUNS = 200_000, 600_000
-#: Bytes of ids that a worker gathers before it hands them on.
-SENT_BYTES = 2_000_000
-#: The tokenizer's own rule for where a text may be cut; no token crosses such a cut.
-RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+#: Words whose ids a worker remembers before it starts afresh, and bytes of ids that it gathers before it hands them on.
+REMEMBERED, SENT_BYTES = 400_000, 2_000_000
+#: How texts are split, by a tokenizer whose parts can be encoded one by one.
+RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PARTS, _ID = regex.compile(RULE), attrgetter("id")
+
+
+def _byte_letters() -> dict[int, int]:
+    """The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, others from 256 on."""
+    others = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: 256 + i for i, b in enumerate(others)}
 
 
 class WordTokenizer(dict):
-    """Ids of words as little-endian unsigned 32-bit bytes, for tokenizers that never join words.
+    """Ids of words as little-endian unsigned 32-bit bytes.
 
-    Rare words are costly to encode and common ones frequent, so ids are remembered by
-    word, and for new words by their letter runs, which many of them share.
+    A tokenizer that lower-cases a text, splits it by ``RULE`` and never joins the parts gives
+    a word the same ids everywhere. Then words are looked up, and only new ones encoded. With
+    a tokenizer of any other kind whole texts are encoded, as are texts with special tokens or
+    the capital sigma, whose lower case depends on its place.
     """
 
     def __init__(self, path: str):
@@ -41,31 +50,38 @@ class WordTokenizer(dict):
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_run: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        told = json.loads(self.tokenizer.to_str())
+        self.special = [t["content"] for t in told["added_tokens"]] + ["\u03a3"]
+        before = (told["normalizer"] or {}).get("normalizers", [])
+        split = (told["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.by_word = ([n["type"] for n in before] == ["NFC", "Replace", "Lowercase"] and before[1]["content"] == " "
+                        and [n["type"] for n in split] == ["Split", "ByteLevel"] and split[0]["pattern"] == {"Regex": RULE}
+                        and split[0]["invert"] and not split[1]["use_regex"] and not split[1]["add_prefix_space"])
 
     def __missing__(self, key: bytes) -> bytes:
         word = key.decode()
-        if "<|" in word or "\u03a3" in word:  # special tokens are found before the text is split; capital sigma has two lower cases
-            ids = self._encode(word)
+        if word.isalpha():
+            parts = [word]
+        elif word[-1] in ".,;:!?" and word[:-1].isalpha():
+            parts = [word[:-1], word[-1]]
+        else:
+            parts = _PARTS.findall(word)
+        if parts == [word]:
+            written = key.decode("latin-1").translate(self.letters)
+            ids = array("I", map(_ID, self.model.tokenize(written))).tobytes()
         else:
-            known, parts = self.by_run, []
-            for run in RUNS.findall((word if word.isascii() else unicodedata.normalize("NFC", word)).lower()):
-                if (part := known.get(run)) is None:
-                    part = known[run] = self._encode(run)
-                parts.append(part)
-            ids = b"".join(parts)
+            ids = b"".join([self[part.encode()] for part in parts])
         self[key] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
-        """The ids of a text, which is split on the six ASCII separators only."""
-        for known, most in ((self, WORDS), (self.by_run, LETTER_RUNS)):
-            if len(known) > most:
-                known.clear()
-        return b"".join(map(self.__getitem__, text.encode().split()))
+        """The ids of a text."""
+        if not self.by_word or any(s in text for s in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text if text.isascii() else unicodedata.normalize("NFC", text)).lower().encode().split()))
 
 
 @lru_cache(maxsize=1)
