@@ -5,9 +5,10 @@ the target holds the whole source, and the rest of the budget goes to the docume
 with the lowest hashes. The threshold is not found by sorting. Sizes are summed by
 source, size class and leading hash bits; buckets below the budget are taken whole,
 and only the bucket in which a budget ends is looked at again with the next bits.
-Size classes keep long and short documents in proportion. What the last boundary
-buckets still owe is filled with their own documents, largest first, so a source ends
-within about one short document of its target.
+Size classes keep long and short documents in proportion. In the end the boundary of a class
+is one hash. What the classes of a source still owe is filled with the next documents at
+their boundaries, largest first, so a source ends within about one short document of its target.
+No source's size or documents change which documents another source gives for its target.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 
 from encore.llm.common import fresh, staged
 
-HASH_BITS = 60
-BITS_PER_LEVEL = 6
-#: Boundary documents of one source that are few enough to be fitted one by one.
-FEW = 2000
+#: Bits of a document's hash, and how many of them each look at the boundary buckets adds.
+HASH_BITS, BITS_PER_LEVEL = 60, 12
+#: Documents past the boundary of a size class, as expected from its number of hashes, that can fill what its source still owes.
+NEAR = 50
 
 
 def targets(sizes: DataFrame, source: str, weights: Sequence[int], share: float, max_repeats: int) -> DataFrame:
@@ -53,7 +54,7 @@ def targets(sizes: DataFrame, source: str, weights: Sequence[int], share: float,
         source, "source_size", F.least(F.col("cap"), F.col("served") * F.col("weight")).alias("target"))
 
 
-def _opened(sizes: DataFrame, bounds: DataFrame, width: int) -> DataFrame:
+def _opened(sizes: DataFrame, bounds: DataFrame, width: int | Column) -> DataFrame:
     """The documents whose hash lies in the open range of their group and size class."""
     return sizes.join(bounds, ["group", "class"]).where(
         (F.col("key") >= F.col("low")) & (F.col("key") < F.col("low") + width))
@@ -100,11 +101,11 @@ def mix(docs: DataFrame, size: Column, source: str = "source", identity: Sequenc
     """``docs`` with the columns size, source_size, target and copies (how often the mix takes the document).
 
     ``identity`` names the columns whose hash decides which documents come first, so a
-    rerun takes the same ones. Documents of size zero or NULL get no copies. NULL is a
+    rerun takes the same ones; rows that agree in them and in size are taken together. Documents of size zero or NULL get no copies. NULL is a
     source of its own. ``docs`` is read twice, so pass a stored table if it is costly.
     Columns of the names above are replaced; an empty table gives an empty result.
     """
-    key, group, klass = fresh(docs, "key", "group", "class")
+    key, group, klass, whole = fresh(docs, "key", "group", "class", "whole")
     keyed = docs.drop("source_size", "target", "copies").withColumn("size", F.coalesce(size, F.lit(0)).cast("long")).withColumns({
         key: F.shiftrightunsigned(F.xxhash64(*identity), 64 - HASH_BITS),
         group: F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")),
@@ -119,27 +120,27 @@ def mix(docs: DataFrame, size: Column, source: str = "source", identity: Sequenc
 
     sizes = sizes.where("size > 0").drop("source")
     rest = (F.col("target") - F.col("whole") * F.col("source_size")) / F.col("source_size")
-    bounds = staged(sizes.groupBy("group", "class").agg(F.sum("size").alias("size")).join(goals, "group").select(
-        "group", "class", F.lit(0).cast("long").alias("low"), (F.col("size") * rest).alias("owed")), "mix-bounds")
+    classes = staged(sizes.groupBy("group", "class").agg(F.sum("size").alias("size"), F.count("*").alias("n")), "mix-classes")
+    bounds = staged(classes.join(goals, "group").select(
+        "group", "class", F.lit(0).cast("long").alias("low"), F.floor(F.col("size") * rest).cast("long").alias("owed")), "mix-bounds")
     span = 1 << HASH_BITS
     while span > 1:
         span >>= BITS_PER_LEVEL
         bounds = staged(_narrowed(sizes, bounds, span), "mix-bounds")
-        open_docs = _opened(sizes, bounds, span).select("group", "key", "size")
-        most = open_docs.groupBy("group").count().agg(F.max("count")).first()[0]
-        if (most or 0) <= FEW:
-            break
+    reach = F.least(F.lit(NEAR) / F.col("n"), F.lit(1.0)) * float(1 << HASH_BITS)
+    near = bounds.join(classes.select("group", "class", reach.cast("long").alias("reach")), ["group", "class"])
+    open_docs = _opened(sizes, near, F.col("reach")).select("group", "key", "size")
     owed = bounds.groupBy("group").agg(F.sum("owed").alias("owed"))
     fitted = staged(_fitted(open_docs, owed), "mix-fitted")
 
     rename = {"group": group, "class": klass, "key": key}
-    return (keyed.join(goals.withColumnsRenamed(rename), group, "left")
+    return (keyed.join(goals.withColumnsRenamed(rename | {"whole": whole}), group, "left")
             .join(bounds.drop("owed").withColumnsRenamed(rename | {"low": f"{key}_low"}), [group, klass], "left")
             .join(fitted.withColumn(f"{key}_fits", F.lit(1)).withColumnsRenamed(rename), [group, key, "size"], "left")
             .withColumn("copies", F.when(F.col("size") == 0, 0).otherwise(
-                F.col("whole") + F.when(F.col(key) < F.col(f"{key}_low"), 1).otherwise(F.coalesce(F.col(f"{key}_fits"), F.lit(0)))
+                F.col(whole) + F.when(F.col(key) < F.col(f"{key}_low"), 1).otherwise(F.coalesce(F.col(f"{key}_fits"), F.lit(0)))
             ).cast("int"))
-            .drop(key, group, klass, "whole", f"{key}_low", f"{key}_fits"))
+            .drop(key, group, klass, whole, f"{key}_low", f"{key}_fits"))
 
 
 def repeat(mixed: DataFrame) -> DataFrame:

@@ -131,6 +131,17 @@ def test_mix_meets_its_targets(spark, nothing):
     assert mixing.mix(nothing, F.length("text")).count() == 0
 
 
+def test_a_source_is_mixed_alike_whatever_the_others_hold(spark):
+    rng = random.Random(6)
+    own = [(i, "a", rng.randint(1, 900), i % 7) for i in range(2500)]
+    others = [[(10_000 + i, "b", size, 0) for i in range(n)] for n, size in ((2500, 36), (100, 900))]  # equal sums, so equal targets
+    taken = []
+    for rest in others:
+        mixed = mixing.mix(spark.createDataFrame(own + rest, "doc_id long, source string, size int, whole int"), F.col("size"), share=0.7)
+        taken.append({r.doc_id: r.copies for r in mixed.where("source = 'a'").collect()})
+    assert taken[0] == taken[1] and set(taken[0].values()) == {0, 1}
+
+
 # Packing
 
 def test_pieces_join_up_to_the_tokens_of_each_document(docs, nothing):
