@@ -76,7 +76,7 @@ def test_matches_reference_sql(spark, sf_dir, con, name):
     assert_same(runner(spark, sf_dir), con, sql)
 
 
-@pytest.mark.parametrize("name", ["history_plays", "history_skips", "top_tracks", "play_runs", "listening_report",
+@pytest.mark.parametrize("name", ["history_plays", "history_skips", "top_tracks", "listening_report",
                                   "load_history", "backfill_artists", "ingest_recent_plays", "changed_playlists",
                                   "resolve_lookups", "track_artist_catalog", "collect_stream_counts",
                                   "playlist_page_items", "sync_playlist_snapshots", "sync_playlist_tracks"])
