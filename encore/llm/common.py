@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from encore.session import configure, work_path
 
+#: Rows are handed to Python in batches of so many bytes, so that long texts don't fill a worker.
+BATCH_BYTES = 8_000_000
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATORS = " \t\n\x0b\x0c\r"
 
@@ -43,6 +45,7 @@ def ship(spark: SparkSession) -> None:
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table of a data folder, after applying the session settings the operators rely on."""
     configure(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     ship(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
