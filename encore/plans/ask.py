@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from encore import schemas
-from encore.plans.adhoc import STORED_TABLES, adhoc_query, register_tables
+from encore.plans.adhoc import STORED_TABLES, adhoc_query, open_tables
 
 # How the stored columns are filled, for whoever writes the query.
 COLUMN_NOTES = (
@@ -43,5 +43,5 @@ def ask_listening_question(spark: SparkSession, data_dir: str, listener_id: int,
     """
     if not question or not question.strip():
         raise ValueError("empty question")
-    register_tables(spark, data_dir, listener_id=listener_id)
-    return adhoc_query(spark, write_sql(describe_tables(), question.strip()), max_rows=max_rows)
+    own = open_tables(spark, data_dir, listener_id=listener_id)
+    return adhoc_query(own, write_sql(describe_tables(), question.strip()), max_rows=max_rows)

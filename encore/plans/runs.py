@@ -260,6 +260,12 @@ def run_sync_playlist_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sync(spark, data_dir)[1]
 
 
+def run_playlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return playlist_sync.playlist_changes(R.playlist_headers(t.api_responses), R.playlist_page_items(t.api_responses),
+                                          t.playlist_snapshots, t.playlist_tracks)
+
+
 # ---- popularity --------------------------------------------------------------------
 
 def run_stream_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,9 +307,7 @@ FROM plays GROUP BY platform ORDER BY plays DESC, platform
 
 
 def run_adhoc_query(spark: SparkSession, data_dir: str, sql: str = SAMPLE_QUESTION_SQL) -> DataFrame:
-    adhoc.register_tables(spark, data_dir)
-    return adhoc.adhoc_query(spark, sql)
-
+    return adhoc.adhoc_query(adhoc.open_tables(spark, data_dir), sql)
 
 
 

@@ -4,7 +4,8 @@ Keys are deduplicated and hash-partitioned, and each partition calls the caller'
 ``fetch(key) -> (status, body, retry_after_s)`` in turn with a pause between calls,
 so the request rate is ``partitions / delay_s`` at most. A 429 is retried once,
 after ``retry_after_s`` (or the default wait). The result must be written before
-it is used: recomputing the plan would call the service again.
+it is used: recomputing the plan would call the service again. Where the answers
+to some calls are the keys of others, each round is landed before the next begins.
 """
 
 from __future__ import annotations
@@ -16,15 +17,22 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.operators.analytics import pending_artist_tracks
-from encore.plans.storage import read_back, write_new
-from encore.sources.responses import resolve_lookups
+from encore.operators.popularity import stream_candidates, unfetched_tracks
+from encore.plans.ingest import new_primary_artists
+from encore.plans.storage import append, read_back, staging, write_new
+from encore.sources.responses import resolve_lookups, song_id_lookup
 
 Fetch = Callable[[str], tuple]
 
 
 def lookup_by_key(keys: DataFrame, kind: str, fetch: Fetch, run_id: int, partitions: int = 8,
-                  delay_s: float = 0.2, default_retry_s: float = 10.0) -> DataFrame:
-    """One api_responses row per call attempt for every distinct key in ``keys.key``."""
+                  delay_s: float = 0.2, default_retry_s: float = 10.0, retry: bool = True,
+                  delay_after: Callable[[int, str | None], float] | None = None) -> DataFrame:
+    """One api_responses row per call attempt for every distinct key in ``keys.key``.
+
+    A partition pauses for ``delay_s`` after each key, or for what ``delay_after`` makes of
+    the key's last status and body. Without ``retry`` every answer is final.
+    """
     distinct = keys.select(F.col("key").cast("string")).where(F.col("key").isNotNull()).distinct()
     spread = distinct.repartition(partitions, "key")
     names = schemas.API_RESPONSES.fieldNames()
@@ -38,23 +46,24 @@ def lookup_by_key(keys: DataFrame, kind: str, fetch: Fetch, run_id: int, partiti
         for pdf in batches:
             out = []
             for key in pdf["key"]:
-                attempt = 1
-                while True:
+                for attempt in (1, 2):
                     status, body, retry_after = fetch(key)
                     out.append((run_id, kind, key, 0, attempt, int(status), body,
                                 datetime.now(timezone.utc).replace(tzinfo=None)))
-                    if delay_s:
-                        time.sleep(delay_s)
-                    if status == 429 and attempt == 1:
-                        time.sleep(retry_after if retry_after is not None else default_retry_s)
-                        attempt = 2
-                        continue
-                    break
+                    if not retry or status != 429 or attempt == 2:
+                        break
+                    time.sleep(retry_after if retry_after is not None else default_retry_s)
+                time.sleep(delay_s if delay_after is None else delay_after(int(status), body))
             yield pd.DataFrame(out, columns=names)
 
     return spread.mapInPandas(call_partition, schema=schemas.API_RESPONSES)
 
 
+def next_run_id(responses: DataFrame) -> int:
+    """A run id above those of all landed responses."""
+    return int(responses.agg(F.max("run_id")).first()[0] or 0) + 1
+
+
 def pending_track_keys(plays: DataFrame, responses: DataFrame) -> DataFrame:
     """Tracks still missing a primary artist whose latest track lookup did not resolve."""
     resolved = resolve_lookups(responses, ["track"]).where(F.col("resolved")).select(F.col("key").alias("track_id"))
@@ -64,9 +73,47 @@ def pending_track_keys(plays: DataFrame, responses: DataFrame) -> DataFrame:
 def fetch_lookups(spark: SparkSession, plays: DataFrame, responses: DataFrame, fetch: Fetch, out_path: str,
                   partitions: int = 8, delay_s: float = 0.2, default_retry_s: float = 10.0) -> DataFrame:
     """Look up every pending track once in a new run and land the attempts at ``out_path``."""
-    last = responses.agg(F.max("run_id")).first()[0]
-    run_id = int(last or 0) + 1
-    rows = lookup_by_key(pending_track_keys(plays, responses), "track", fetch, run_id,
+    rows = lookup_by_key(pending_track_keys(plays, responses), "track", fetch, next_run_id(responses),
                          partitions=partitions, delay_s=delay_s, default_retry_s=default_retry_s)
     write_new(rows, out_path)
     return read_back(spark, out_path, schemas.API_RESPONSES)
+
+
+def fetch_artist_genres(spark: SparkSession, plays: DataFrame, responses: DataFrame, fetch: Fetch, out_path: str,
+                        partitions: int = 8, delay_s: float = 0.5, default_retry_s: float = 10.0) -> DataFrame:
+    """Look up the first artist of every newly played item once in a new run and land the attempts at ``out_path``."""
+    artists = new_primary_artists(responses, plays).select(F.col("artist_id").alias("key"))
+    rows = lookup_by_key(artists, "artist", fetch, next_run_id(responses), partitions=partitions, delay_s=delay_s,
+                         default_retry_s=default_retry_s)
+    write_new(rows, out_path)
+    return read_back(spark, out_path, schemas.API_RESPONSES)
+
+
+def fetch_stream_counts(spark: SparkSession, plays: DataFrame, playlist_tracks: DataFrame, stream_counts: DataFrame,
+                        responses: DataFrame, fetch_song: Fetch, fetch_audience: Fetch, out_path: str, partitions: int = 8,
+                        delay_s: float = 0.3, missing_delay_s: float = 0.5) -> DataFrame:
+    """Ask for the song id of every track without a stream count, then for the audience of each song found.
+
+    The song ids are landed at ``out_path`` before the second round of calls begins. It reads its
+    keys from there, so tracks that share a song lead to one call, and a lost executor never
+    repeats the first round. Nothing is retried: what failed is still missing in the next run.
+    """
+    run_id = next_run_id(responses)
+    tracks = unfetched_tracks(stream_candidates(plays, playlist_tracks), stream_counts).select(F.col("track_id").alias("key"))
+
+    def pause(status: int, body: str | None) -> float:
+        import json
+
+        try:
+            found = status == 200 and json.loads(body or "")["object"]["uuid"]
+        except (ValueError, KeyError, TypeError):
+            found = False
+        return delay_s if found else missing_delay_s
+
+    write_new(lookup_by_key(tracks, "song_id", fetch_song, run_id, partitions=partitions, retry=False, delay_after=pause), out_path)
+    landed = read_back(spark, out_path, schemas.API_RESPONSES)
+    songs = song_id_lookup(landed).where("usable").select(F.col("uuid").alias("key"))
+    with staging(spark, "audience-answers") as answers:
+        write_new(lookup_by_key(songs, "audience", fetch_audience, run_id, partitions=partitions, retry=False, delay_s=delay_s), answers)
+        append(read_back(spark, answers, schemas.API_RESPONSES), out_path)
+    return read_back(spark, out_path, schemas.API_RESPONSES)
