@@ -107,7 +107,10 @@ def _check_plan(node, names: frozenset[str], functions: frozenset[str]) -> None:
             _check_plan(definition, names | own if node.allowRecursion() else names, functions)
             names |= own
         return _check_plan(node.child(), names, functions)
-    if kind not in READING_STEPS:
+    if kind == "UnresolvedTableValuedFunction":  # rows made of numbers; any other could read files
+        if [part.lower() for part in _all(node.name())] != ["range"]:
+            raise NotAllowed("of the functions that make tables only range is accepted")
+    elif kind not in READING_STEPS:
         raise NotAllowed(f"{kind} is not accepted, as queries can only read the stored tables")
     if kind == "UnresolvedRelation":
         name = [part.lower() for part in _all(node.multipartIdentifier())]

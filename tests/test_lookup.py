@@ -42,3 +42,49 @@ def test_calls_of_a_partition_are_paced(spark, scratch):
     keys = spark.createDataFrame([(f"k{i}",) for i in range(4)], "key string")
     times = sorted(r.received_at for r in lookup_by_key(keys, "track", make_stand_in(scratch), run_id=1, partitions=1, delay_s=0.2).collect())
     assert all((b - a).total_seconds() >= 0.2 for a, b in zip(times, times[1:]))
+
+
+def test_answers_of_one_round_are_the_keys_of_the_next(spark, scratch):
+    import json
+    import os
+
+    from encore.sources.lookup import fetch_stream_counts
+    from tests.rows import frame, plays, ts
+    from encore import schemas
+
+    # A made-up provider: tracks a and b are one song, c has none, d answers 429, e an unreadable body.
+    songs = {"a": (200, '{"object": {"uuid": "u1"}}'), "b": (200, '{"object": {"uuid": "u1"}}'), "c": (200, '{"object": {"uuid": ""}}'),
+             "d": (429, None), "e": (200, "{cut")}
+
+    def call(folder, answers):
+        def service(key):
+            import time
+
+            with open(os.path.join(folder, f"{key}-{time.time_ns()}"), "w"):
+                return (*answers.get(key, (404, None)), 0.0)
+        return service
+
+    tracks = plays(spark, [{"listener_id": 1, "played_at": ts("2024-01-01T00:00:00"), "track_id": t} for t in "aabcdez"])
+    counts = frame(spark, schemas.STREAM_COUNTS, [{"track_id": "z"}])
+    landed = fetch_stream_counts(
+        spark, tracks, frame(spark, schemas.PLAYLIST_TRACKS, []), counts, frame(spark, schemas.API_RESPONSES, [{"run_id": 6}]),
+        call(scratch, songs), call(scratch, {"u1": (200, json.dumps({"items": []}))}), f"{scratch}/landed", partitions=1,
+        delay_s=0.1, missing_delay_s=0.3).collect()
+    assert sorted((r.kind, r.key, r.attempt, r.status) for r in landed) == [
+        ("audience", "u1", 1, 200), ("song_id", "a", 1, 200), ("song_id", "b", 1, 200), ("song_id", "c", 1, 200), ("song_id", "d", 1, 429),
+        ("song_id", "e", 1, 200)]
+    assert {r.run_id for r in landed} == {7}
+    calls = sorted(name.split("-")[0] for name in os.listdir(scratch) if name != "landed")
+    assert calls == ["a", "b", "c", "d", "e", "u1"]  # each key was called once
+    times = sorted((r.received_at, r.key) for r in landed if r.kind == "song_id")
+    for (before, key), (after, _) in zip(times, times[1:]):
+        assert (after - before).total_seconds() >= (0.1 if key in "ab" else 0.3)
+
+
+def test_the_service_says_how_long_to_wait_before_a_retry(spark):
+    def service(key):
+        return 429, None, 0.4
+
+    keys = spark.createDataFrame([("k",)], "key string")
+    first, second = sorted(r.received_at for r in lookup_by_key(keys, "artist", service, run_id=1, partitions=1, delay_s=0.0).collect())
+    assert (second - first).total_seconds() >= 0.4
