@@ -17,7 +17,7 @@ from encore.operators import streaks as S
 from encore.operators.approx import heavy_songs
 from encore.operators.history import history_plays, history_skips
 from encore.operators.keyed import check_table_constraints
-from encore.plans import adhoc, backfill, history_load, ingest, playlist_sync, report, stream_counts
+from encore.plans import adhoc, backfill, history_load, ingest, playlist_sync, refresh, report, stream_counts
 from encore.session import work_path
 from encore.sources import history as HS
 from encore.sources import responses as R
@@ -297,6 +297,13 @@ def run_top_global_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.top_global_streams(t.plays, t.stream_counts)
 
 
+# ---- all stored tables ----------------------------------------------------------------
+
+def run_refresh_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return refresh.refresh(spark, work_path(spark, "stored-versions"), data_dir, t.history_raw, t.api_responses, now=_now())
+
+
 # ---- ad-hoc --------------------------------------------------------------------------
 
 # A sample caller question: listening hours by platform, busiest first.
