@@ -37,20 +37,24 @@ def committed_versions(spark: SparkSession, state_dir: str) -> list[tuple[int, s
     return sorted(out)
 
 
-def latest_before(spark: SparkSession, state_dir: str, batch_id: int) -> str | None:
-    """Folder of the newest committed version written by an earlier batch."""
-    earlier = [f for b, f in committed_versions(spark, state_dir) if b < batch_id]
-    return earlier[-1] if earlier else None
-
-
 def latest(spark: SparkSession, state_dir: str) -> str | None:
     versions = committed_versions(spark, state_dir)
     return versions[-1][1] if versions else None
 
 
-def new_version(state_dir: str, batch_id: int) -> str:
-    """A fresh folder for this attempt of a batch."""
-    return f"{state_dir}/batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+def new_version(state_dir: str, batch_id: int, full: bool = True) -> str:
+    """A fresh folder for this attempt of a batch, which holds whole tables or only what the batch adds."""
+    return f"{state_dir}/batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}{'' if full else '-added'}"
+
+
+def is_full(folder: str) -> bool:
+    return not folder.endswith("-added")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a version; only for folders that the caller made itself."""
+    fs, path, _ = _fs(spark, folder)
+    fs.delete(path, True)
 
 
 def commit(spark: SparkSession, folder: str) -> None:
