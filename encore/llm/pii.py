@@ -10,6 +10,7 @@ tag from the window in whose middle it lies. An added span must pass the checks
 
 from __future__ import annotations
 
+from bisect import bisect_right
 import random
 import re
 from collections.abc import Iterable
@@ -174,6 +175,24 @@ def tagged_spans(texts: list[str], model: tagger.Params, batch: int = 1024) -> l
     return out
 
 
+class Ranges:
+    """Parts of a text, joined where they overlap, so that one search tells whether a span touches any."""
+
+    def __init__(self, parts: list[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(parts):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touch(self, start: int, end: int) -> bool:
+        at = bisect_right(self.ends, start)
+        return at < len(self.starts) and self.starts[at] < end
+
+
 def find(texts: list[str], model: tagger.Params) -> list[list[tuple[str, int, int, bool]]]:
     """All spans of each text by kind and start, with True for those of the fixed patterns."""
     hinted = [i for i, text in enumerate(texts) if _HINT.search(text)]
@@ -181,11 +200,12 @@ def find(texts: list[str], model: tagger.Params) -> list[list[tuple[str, int, in
     for i, added in zip(hinted, tagged_spans([texts[i] for i in hinted], model)):
         text, base = texts[i], pattern_spans(texts[i])
         numbers = [(m.start(), m.end()) for m in _CARD.finditer(text) if len(_digits(m[0])) > 12]  # long numbers are cards or nothing
-        taken = [(s, e) for _, s, e in base]
+        taken = Ranges([(s, e) for _, s, e in base])
+        taken_or_number = Ranges([(s, e) for _, s, e in base] + numbers)
         spans = [(*s, True) for s in base]
         for kind, start, end in added:
-            blocked = taken if kind in ("card", "email") else taken + numbers
-            if _valid(kind, text[start:end]) and not any(s < end and start < e for s, e in blocked):
+            blocked = taken if kind in ("card", "email") else taken_or_number
+            if _valid(kind, text[start:end]) and not blocked.touch(start, end):
                 spans.append((kind, start, end, False))
         out[i] = sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
     return out

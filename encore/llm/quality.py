@@ -3,10 +3,11 @@
 Every document is measured against fixed rules. Rule failures are then summed by
 host (the document's source), and each host's failure rate is shrunk towards the
 corpus with a beta prior whose strength is estimated from the spread of the host
-rates. A host's verdict decides how its failing documents are treated: on a host
-whose shrunk rate stays below ``forgive_below`` a single failed rule is put down to
-an unusual but sound page; elsewhere one failed rule rejects the document. A document
-that fails no rule is kept whatever its host looks like.
+rates. The host's verdict is what speaks for or against its documents before they are
+looked at: where failures are likelier than in the corpus the limits are drawn closer,
+and where they are rarer they give way, by the root of the ratio of the odds and by half
+at most. So hosts decide on borderline documents only. On a host whose shrunk rate stays
+below ``forgive_below`` a single failed rule is put down to an unusual but sound page.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ class Rules:
     max_shouts_per_word: float = 0.3
     max_repeated_lines: float = 0.5
     forgive_below: float = 0.01
+    most_leeway: float = 2.0
 
 
 def _repeated_window_words(word_list: Column) -> Column:
@@ -80,7 +82,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def host_rates(failures: DataFrame, host: str, failed: str) -> DataFrame:
-    """One row per host with ``rate``, its failure rate shrunk by an empirical beta prior.
+    """One row per host with ``rate``, its failure rate shrunk by an empirical beta prior, and ``mean``, that of the corpus.
 
     The prior's mean is the corpus rate. Its strength follows from how much the host
     rates differ beyond chance (moments of the beta-binomial): hosts that all look
@@ -96,7 +98,7 @@ def host_rates(failures: DataFrame, host: str, failed: str) -> DataFrame:
     between = F.greatest(F.col("spread") - chance * F.col("hosts") / F.col("total"), chance * 1e-4)
     strength = F.when(chance > 0, F.greatest(chance / between - 1, F.lit(1.0))).otherwise(F.lit(1.0))
     return (compared.crossJoin(F.broadcast(spread)).withColumn("strength", strength)
-            .select(host, ((bad + mean * F.col("strength")) / (n + F.col("strength"))).alias("rate")))
+            .select(host, ((bad + mean * F.col("strength")) / (n + F.col("strength"))).alias("rate"), "mean"))
 
 
 def judge(measured: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
@@ -106,22 +108,30 @@ def judge(measured: DataFrame, host: str = "source", rules: Rules = Rules()) ->
     hosts form one host. Repeated rows are judged alike. An empty table gives an empty
     result. Columns of the names above are replaced.
     """
-    per_word = F.greatest(F.col("n_words"), F.lit(1))
-    soft = [
-        F.col("n_symbols") > rules.max_symbols_per_word * per_word,
-        F.col("n_shouts") > rules.max_shouts_per_word * per_word,
-        F.col("n_dup_lines") > rules.max_repeated_lines * F.greatest(F.col("n_lines"), F.lit(1)),
-    ]
-    key, = fresh(measured, "host")
-    marked = measured.drop("host_rate").withColumns({
+    def broken(leeway: Column) -> Column:
+        """How many rules a document breaks when their limits are multiplied by ``leeway``."""
+        per_word = F.greatest(F.col("n_words"), F.lit(1)) * leeway
+        soft = [
+            F.col("n_symbols") > rules.max_symbols_per_word * per_word,
+            F.col("n_shouts") > rules.max_shouts_per_word * per_word,
+            F.col("n_dup_lines") > rules.max_repeated_lines * F.greatest(F.col("n_lines"), F.lit(1)) * leeway,
+        ]
+        return sum((rule.cast("int") for rule in soft), F.lit(0))
+
+    key, mean = fresh(measured, "host", "mean")
+    marked = measured.drop("host_rate", "n_failed").withColumns({
         key: F.coalesce(F.concat(F.lit("="), F.col(host).cast("string")), F.lit("")),  # NULL hosts join too
         "base_failed": (F.col("n_words") < rules.min_words)
         | (F.col("n_repeat_words") > rules.max_repeated_share * F.col("n_words")),
-        "n_failed": sum((rule.cast("int") for rule in soft), F.lit(0)),
     })
-    failed = F.col("base_failed") | (F.col("n_failed") > 0)
+    failed = F.col("base_failed") | (broken(F.lit(1.0)) > 0)
     # Stored, so that the planner knows the size of this side before it picks the join.
     rates = staged(host_rates(marked.select(key, failed.alias("failed")), key, "failed"), "host-rates")
+    odds = lambda rate: rate / (1 - rate)
+    known = (F.col(mean) > 0) & (F.col(mean) < 1) & (F.col("host_rate") > 0) & (F.col("host_rate") < 1)
+    leeway = F.when(known, F.least(F.greatest(F.sqrt(odds(F.col(mean)) / odds(F.col("host_rate"))), F.lit(1 / rules.most_leeway)),
+                                   F.lit(rules.most_leeway))).otherwise(1.0)
     forgiven = (F.col("n_failed") == 1) & (F.col("host_rate") < rules.forgive_below)
-    return (marked.join(rates.withColumnRenamed("rate", "host_rate"), key, "left").drop(key)
+    return (marked.join(rates.withColumnsRenamed({"rate": "host_rate", "mean": mean}), key, "left")
+            .withColumn("n_failed", broken(leeway)).drop(key, mean)
             .withColumn("kept", ~F.col("base_failed") & ((F.col("n_failed") == 0) | forgiven)))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -94,6 +95,15 @@ def test_a_failed_rule_counts_by_host_and_clean_documents_stay(spark):
     assert all(kept[r[0]] for r in rows if r[1] == clean)
 
 
+def test_hosts_decide_on_borderline_documents_only(spark):
+    text = lambda symbols: " ".join(f"word{i}" for i in range(100)) + " |" * symbols
+    rows = [(i, text(0), "good") for i in range(900)] + [(1000 + i, text(60 if i % 2 else 0), "bad") for i in range(400)]
+    rows += [(5000 + i, text(60), "good") for i in range(30)]  # so that single slips are not forgiven there
+    rows += [(2000, text(9), "bad"), (2001, text(9), "good"), (2002, text(13), "good"), (2003, text(40), "good"), (2004, text(1), "bad")]
+    judged = quality.judge(quality.measure(spark.createDataFrame(rows, "doc_id long, text string, source string"))).where("doc_id BETWEEN 2000 AND 2004")
+    assert {r.doc_id: r.kept for r in judged.collect()} == {2000: False, 2001: True, 2002: True, 2003: False, 2004: True}
+
+
 def test_host_rates_are_pulled_to_the_corpus_without_one_task_for_all_hosts(spark):
     n, bad = np.array([400, 100, 10, 50]), np.array([20, 50, 0, 5])
     rows = [(f"h{i}", bool(k < bad[i])) for i in range(4) for k in range(n[i])]
@@ -272,6 +282,16 @@ def test_patterns_match_plain_regular_expressions():
         assert pii.pattern_spans(text) == want, text
 
 
+def test_long_texts_of_numbers_take_time_in_proportion():
+    spans, length = pii.Ranges([(5, 9), (7, 12), (20, 22)]), 30
+    inside = {*range(5, 12), 20, 21}
+    assert all(spans.touch(a, b) == bool(inside & set(range(a, b))) for a in range(length) for b in range(a + 1, length))
+    many = pii.Ranges([(10 * i, 10 * i + 9) for i in range(200_000)])
+    began = time.process_time()
+    assert not any(many.touch(10 * i + 9, 10 * i + 10) for i in range(200_000))
+    assert time.process_time() - began < 5  # comparing all with all would take hours
+
+
 def test_tagger_gradient_and_decoding():
     rng = np.random.default_rng(0)
     p = {k: v.astype(np.float64) for k, v in tagger.create(5, 3, dims=3, hidden=4).items()}
