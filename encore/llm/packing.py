@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.llm.common import release_memory
+
 #: Words whose ids a worker remembers before it starts afresh, and bytes of ids that it gathers before it hands them on.
 REMEMBERED, SENT_BYTES = 400_000, 2_000_000
 #: How texts are split, by a tokenizer whose parts can be encoded one by one.
@@ -51,10 +53,9 @@ class WordTokenizer(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.model, self.letters = self.tokenizer.model, _byte_letters()
-        told = json.loads(self.tokenizer.to_str())
-        self.special = [t["content"] for t in told["added_tokens"]] + ["\u03a3"]
-        before = (told["normalizer"] or {}).get("normalizers", [])
-        split = (told["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + ["\u03a3"]
+        told = lambda part, steps: json.loads(part.__getstate__()).get(steps, []) if part else []
+        before, split = told(self.tokenizer.normalizer, "normalizers"), told(self.tokenizer.pre_tokenizer, "pretokenizers")
         self.by_word = ([n["type"] for n in before] == ["NFC", "Replace", "Lowercase"] and before[1]["content"] == " "
                         and [n["type"] for n in split] == ["Split", "ByteLevel"] and split[0]["pattern"] == {"Regex": RULE}
                         and split[0]["invert"] and not split[1]["use_regex"] and not split[1]["add_prefix_space"])
@@ -111,6 +112,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int = 4096,
     names = [*others.names, *added.names]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         tokenizer, end = _tokenizer(tokenizer_path), end_id.to_bytes(4, "little")
         for batch in batches:
             rows, waiting = [], 0

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.llm import tagger
+from encore.llm.common import release_memory
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -218,6 +219,7 @@ def spans(text: Column) -> Column:
     @F.arrow_udf(T.ArrayType(SPAN))
     def search(texts: pa.Array) -> pa.Array:
         found = find([t or "" for t in texts.to_pylist()], model)
+        release_memory()
         return pa.array([[dict(zip(SPAN.names, s)) for s in own] for own in found],
                         pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())])))
 
