@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.operators.keyed import backfill_artists
+from encore.operators.keyed import artists_to_fill, backfill_artists
 from encore.plans.history_load import load_history
 from encore.plans.ingest import ingest_recent
 from encore.plans.playlist_sync import sync_playlists
@@ -33,15 +33,6 @@ def current_folder(spark: SparkSession, state_dir: str, initial: str) -> str:
     return versions.latest(spark, state_dir) or initial
 
 
-def _backfilled(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The stored plays that the backfill gives another value in some column."""
-    names = ("artist_ids", "artist_names", "primary_artist_id", "artist_name")
-    found = catalog.select("track_id", F.struct(*names).alias("_new"))
-    pending = plays.where(F.col("primary_artist_id").isNull()).select("track_id", F.struct(*names).alias("_old"))
-    same = [F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")) for c in names]
-    return pending.join(found, "track_id").where(~(same[0] & same[1] & same[2] & same[3]))
-
-
 def refresh(spark: SparkSession, state_dir: str, initial: str, raw: DataFrame, responses: DataFrame,
             now: Column | None = None) -> DataFrame:
     """Write the next version of all five tables under ``state_dir``; returns what changed in each.
@@ -83,7 +74,7 @@ def _report(spark: SparkSession, old: Tables, new: Tables, added: dict[str, str]
         F.col("stored").isNull() | ~F.col("before").eqNullSafe(F.col("snapshot_id"))).select("playlist_id", "stored")
     entries = lambda tables: tables.playlist_tracks.join(moved, "playlist_id", "left_semi").count()
     changes = {
-        "plays": (read_back(spark, added["plays"], schemas.PLAYS).count(), 0, _backfilled(old.plays, catalog).count()),
+        "plays": (read_back(spark, added["plays"], schemas.PLAYS).count(), 0, artists_to_fill(old.plays, catalog).count()),
         "past_skips": (read_back(spark, added["past_skips"], schemas.PAST_SKIPS).count(), 0, 0),
         "playlist_tracks": (entries(new), entries(old), 0),
         "playlist_snapshots": (moved.where("stored IS NULL").count(), 0, moved.where("stored").count()),

@@ -228,6 +228,11 @@ def run_backfill_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.backfill(spark, t.path("plays"), t.api_responses, work_path(spark, "plays-next"))
 
 
+def run_backfill_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return backfill.fill_genres(spark, t.path("plays"), t.api_responses, work_path(spark, "plays-next"))
+
+
 # ---- playlists -------------------------------------------------------------------
 
 def run_changed_playlists(spark: SparkSession, data_dir: str) -> DataFrame:

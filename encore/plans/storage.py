@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.functions import columns as C
@@ -63,6 +64,42 @@ def by_month(df: DataFrame) -> DataFrame:
     return df.withColumn(schemas.EVENT_PARTITION, C.month_key("played_at")).hint("rebalance", schemas.EVENT_PARTITION)
 
 
+def months_in(spark: SparkSession, path: str) -> list[str | None]:
+    """The months that an event table has folders for, from the folder names alone (no table: none)."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    prefix = f"{schemas.EVENT_PARTITION}="
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    months = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    return [None if month == "__HIVE_DEFAULT_PARTITION__" else month for month in months]
+
+
+def in_months(months: Sequence[str | None]) -> Column:
+    """True for event rows of the given month folders; a filter on folders, so no other folder is read."""
+    known = F.coalesce(F.col(schemas.EVENT_PARTITION).isin([m for m in months if m is not None]), F.lit(False))
+    return known | F.col(schemas.EVENT_PARTITION).isNull() if None in months else known
+
+
+def read_layers(spark: SparkSession, paths: Sequence[str], schema) -> DataFrame:
+    """An event table kept as layers, oldest first: a month's rows are those of the last layer that has the month.
+
+    A job can so replace single months at a new location, and the files of all others stay
+    as they are. Layers after the first must have month folders; one that was never written has none.
+    """
+    layers, replaced = [], []
+    for path in reversed(paths[1:]):
+        months = months_in(spark, path)
+        if months:
+            layers.append(scan_table(spark, path, schema).where(~in_months(replaced)))
+            replaced += months
+    table = scan_table(spark, paths[0], schema)
+    if layers:
+        table = table.where(~in_months(replaced))
+    for layer in layers:
+        table = table.unionByName(layer)
+    return table
+
+
 def append_events(df: DataFrame, path: str, partitioned: bool) -> None:
     """Append event rows following the stored table's layout (month folders or flat files)."""
     if partitioned:

@@ -50,6 +50,7 @@ CASES = {
     "history_skips": (runs.run_history_skips, history.HISTORY_SKIPS_SQL),
     "changed_playlists": (runs.run_changed_playlists, playlists.CHANGED_PLAYLISTS_SQL),
     "backfill_artists": (runs.run_backfill_artists, backfill.BACKFILL_ARTISTS_SQL),
+    "backfill_genres": (runs.run_backfill_genres, backfill.BACKFILL_GENRES_SQL),
     "ingest_recent_plays": (runs.run_ingest_recent_plays, ingest.INGEST_RECENT_PLAYS_SQL),
     "load_history": (runs.run_load_history, history_load.LOAD_HISTORY_SQL),
     "parse_history_export": (runs.run_parse_history_export, HS.PARSE_HISTORY_EXPORT_SQL),
@@ -77,7 +78,7 @@ def test_matches_reference_sql(spark, sf_dir, con, name):
 
 
 @pytest.mark.parametrize("name", ["history_plays", "history_skips", "top_tracks", "listening_report",
-                                  "load_history", "backfill_artists", "ingest_recent_plays", "changed_playlists",
+                                  "load_history", "backfill_artists", "backfill_genres", "ingest_recent_plays", "changed_playlists",
                                   "resolve_lookups", "track_artist_catalog", "collect_stream_counts",
                                   "playlist_page_items", "sync_playlist_snapshots", "sync_playlist_tracks"])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
