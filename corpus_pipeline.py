@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the documents that its predecessor kept and returns documents with the
-same columns; the last one returns packed token sequences. ``run`` stores what each stage
+same columns; the last one returns packed token sequences. Documents have the columns doc_id,
+text, source and n_chars. Others pass through unchanged, whatever their names. NULL and empty
+texts fail the quality rules, and an empty table gives an empty result. ``run`` stores what each stage
 returns in the session's shared folder, so a lost executor never sends the work back to
 an earlier stage.
 """
@@ -17,10 +19,16 @@ from encore.llm import mixing, packing, pii, quality, simhash
 from encore.llm.common import read, staged, words
 
 
+def _plain(docs: DataFrame) -> DataFrame:
+    """The documents with numbered names for columns that no stage reads, so that they clash with no working column."""
+    return docs.toDF(*[c if c in ("doc_id", "text", "source", "n_chars") else f"passed_{i}" for i, c in enumerate(docs.columns)])
+
+
 def keep_sound(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = quality.judge(staged(quality.measure(docs), "quality-measures"))
-    return judged.where("kept").select(*docs.columns)
+    own = _plain(docs)
+    judged = quality.judge(staged(quality.measure(own), "quality-measures"))
+    return judged.where("kept").select(*own.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,14 +43,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with e-mail and IP addresses, card and phone numbers replaced by their kind."""
-    found = docs.withColumn("_spans", pii.spans(F.col("text")))
+    own = _plain(docs)
+    found = own.withColumn("_spans", pii.spans(F.col("text")))
     masked = found.withColumn("text", pii.masked(F.col("text"), F.col("_spans")))
-    return masked.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(*docs.columns)
+    n_chars = F.when(F.size("_spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
+    return masked.withColumn("n_chars", n_chars).select(*own.columns).toDF(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as often as the target weights of their sources take them."""
-    return mixing.repeat(mixing.mix(docs, F.size(words(F.col("text"))))).select(*docs.columns)
+    own = _plain(docs)
+    return mixing.repeat(mixing.mix(own, F.size(words(F.col("text"))))).select(*own.columns).toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
