@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from encore.llm.common import release_memory
 
 #: Words whose ids a worker remembers before it starts afresh, and bytes of ids that it gathers before it hands them on.
-REMEMBERED, SENT_BYTES = 400_000, 2_000_000
+REMEMBERED, SENT_BYTES = 200_000, 2_000_000
 #: How texts are split, by a tokenizer whose parts can be encoded one by one.
 RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PARTS, _ID = regex.compile(RULE), attrgetter("id")
