@@ -88,3 +88,34 @@ def test_the_service_says_how_long_to_wait_before_a_retry(spark):
     keys = spark.createDataFrame([("k",)], "key string")
     first, second = sorted(r.received_at for r in lookup_by_key(keys, "artist", service, run_id=1, partitions=1, delay_s=0.0).collect())
     assert (second - first).total_seconds() >= 0.4
+
+
+def test_a_call_gets_the_newest_landed_answers_of_its_own_key(spark, scratch):
+    from encore import schemas
+    from encore.sources.lookup import fetch_stream_counts
+    from tests.rows import frame, plays, responses, ts
+
+    # Made-up answers of earlier runs: a was asked in two runs, the newest one twice; b never; c is not asked now.
+    landed = responses(spark, [
+        {"kind": "song_id", "key": "a", "run_id": 2, "body": "old"},
+        {"kind": "song_id", "key": "a", "run_id": 3, "attempt": 2, "body": {"object": {"uuid": "u1"}}},
+        {"kind": "song_id", "key": "a", "run_id": 3, "status": 429, "body": None},
+        {"kind": "song_id", "key": "a", "run_id": 3, "page_no": 1, "attempt": 3, "body": "next page"},
+        {"kind": "song_id", "key": "c", "run_id": 3, "body": "not asked"},
+        {"kind": "audience", "key": "u1", "run_id": 1, "body": "heard"}])
+
+    tracks = plays(spark, [{"listener_id": 1, "played_at": ts("2024-01-01T00:00:00"), "track_id": t} for t in "ab"])
+    none = [frame(spark, schema, []) for schema in (schemas.PLAYLIST_TRACKS, schemas.STREAM_COUNTS)]
+
+    def song(key, earlier):
+        assert earlier == ([(1, 429, None), (2, 200, '{"object": {"uuid": "u1"}}')] if key == "a" else [])
+        return *(earlier[-1][1:] if earlier else (404, None)), None
+
+    def audience(key, earlier):
+        return 200, repr(earlier), None
+
+    got = fetch_stream_counts(spark, tracks, *none, landed, song, audience, f"{scratch}/landed", partitions=2, delay_s=0.0,
+                              missing_delay_s=0.0, with_earlier=True).collect()
+    assert sorted((r.kind, r.key, r.status, r.body) for r in got if r.key != "b") == [
+        ("audience", "u1", 200, "[(1, 200, 'heard')]"), ("song_id", "a", 200, '{"object": {"uuid": "u1"}}')]
+    assert [(r.status, r.body) for r in got if r.key == "b"] == [(404, None)]
