@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
 from encore.functions import columns as C
-from encore.operators import history as H
 from encore.operators.keyed import insert_if_absent, require_not_null, time_bounds
+from encore.plans.history_load import load_history
 from encore.plans.ingest import first_arrival
 from encore.plans.storage import append_events, is_month_partitioned
 from encore.sources import responses as R
@@ -60,30 +60,24 @@ def start_recent_plays(spark: SparkSession, responses_stream: DataFrame, plays_p
     return run_batches(responses_stream.where(F.col("kind") == "recent"), handle, checkpoint, available_now)
 
 
-def apply_history_batch(spark: SparkSession, batch: DataFrame, plays_path: str, skips_path: str) -> None:
-    """Append the new plays and skips of one batch of export records (idempotent: a replay adds nothing)."""
-    deduped = H.deduped_history(batch, strict=True).persist()
-    try:
-        plays = scan_table(spark, plays_path, schemas.PLAYS)
-        skips = scan_table(spark, skips_path, schemas.PAST_SKIPS)
-        within = time_bounds(deduped)
-        new_plays = insert_if_absent(plays, H.history_to_plays(deduped.where(F.col("target") == H.PLAYS_TARGET)),
-                                     schemas.EVENT_KEY, within=within)
-        new_skips = insert_if_absent(skips, H.history_to_skips(deduped.where(F.col("target") == H.SKIPS_TARGET)),
-                                     schemas.EVENT_KEY, within=within)
-        for new in (new_plays, new_skips):  # a key with a NULL would be added again by a replay
-            require_not_null(new, schemas.EVENT_KEY, "history stream batch")
-        append_events(new_plays, plays_path, is_month_partitioned(plays))
-        append_events(new_skips, skips_path, is_month_partitioned(skips))
-    finally:
-        deduped.unpersist()
+def apply_history_batch(spark: SparkSession, batch: DataFrame, plays_path: str, skips_path: str,
+                        plays_base: str | None = None, skips_base: str | None = None) -> None:
+    """Append the new plays and skips of one batch of export records (idempotent: a replay adds nothing).
+
+    A batch is loaded like a whole export: its records are shuffled once, and both appends read the staged result.
+    """
+    load_history(spark, batch, plays_path, skips_path, plays_base=plays_base, skips_base=skips_base)
 
 
 def start_history_load(spark: SparkSession, history_stream: DataFrame, plays_path: str, skips_path: str,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append new plays and skips of landed export records; same result as one batch load."""
+                       checkpoint: str, available_now: bool = True, plays_base: str | None = None,
+                       skips_base: str | None = None) -> StreamingQuery:
+    """Append new plays and skips of landed export records; same result as one batch load.
+
+    Keys under the bases, which are only read, count as stored too.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_history_batch(spark, batch, plays_path, skips_path)
+        apply_history_batch(spark, batch, plays_path, skips_path, plays_base, skips_base)
 
     return run_batches(history_stream, handle, checkpoint, available_now)

@@ -177,6 +177,24 @@ def test_streaming_history_load_equals_batch_across_restart(spark, sf_dir, scrat
     assert streamed.exceptAll(batch).count() == 0
 
 
+def test_streamed_history_grows_beside_stored_tables_that_are_only_read(spark, scratch):
+    from tests.rows import skips
+
+    at = ts("2024-01-01T10:00:00")
+    plays(spark, [{"listener_id": 1, "played_at": at, "track_id": "old"}]).write.parquet(f"{scratch}/plays")
+    skips(spark, [{"listener_id": 1, "played_at": at, "track_id": "old"}]).write.parquet(f"{scratch}/skips")
+    records = [{"track_uri": f"music:track:{t}", "skipped": skipped, "ms_played": ms}
+               for skipped in (False, True) for t, ms in (("old", 1), ("new", 2), ("new", 3))]
+    for drop in range(2):  # the second drop repeats the first
+        _land(raw(spark, records), f"{scratch}/land/drop-{drop}")
+        SI.start_history_load(spark, landed_files(spark, f"{scratch}/land/drop-*", schemas.HISTORY_RAW, 1), f"{scratch}/plays-added",
+                              f"{scratch}/skips-added", f"{scratch}/ck", plays_base=f"{scratch}/plays",
+                              skips_base=f"{scratch}/skips").awaitTermination()
+        for table in ("plays", "skips"):
+            assert [r.track_id for r in spark.read.parquet(f"{scratch}/{table}").collect()] == ["old"]
+            assert [(r.track_id, r.ms_played) for r in spark.read.parquet(f"{scratch}/{table}-added").collect()] == [("new", 2)]
+
+
 def test_running_totals_survive_restart(spark, sf_dir, scratch):
     p = read_table(spark, sf_dir, "plays")
     ck, sink = f"{scratch}/ck", f"{scratch}/sink"
